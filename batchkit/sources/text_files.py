@@ -7,12 +7,18 @@ separate input, numbered by its list position, even when a path repeats.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
 from batchkit.functions.text import drop_trailing_cr
 
+# ``scheme:///path`` and ``scheme:/path`` name the same file (empty authority);
+# listings and scans use either form, so both sides are brought to the short one.
+_EMPTY_AUTHORITY = "^([A-Za-z][A-Za-z0-9+.-]*):///"
+
 
 def split_paths(paths: str | list[str]) -> list[str]:
     """A comma-separated path list (or a list) as a list, empty entries dropped."""
@@ -48,11 +54,13 @@ def read_inputs(spark: SparkSession, paths: str | list[str]) -> DataFrame:
         schema = "input_id int, path string, value string"
         return spark.createDataFrame([], schema)
     scanned = (spark.read.option("lineSep", "\n").text(distinct)
-               .select(F.col("_metadata.file_path").alias("file_path"),
+               .select(F.regexp_replace(F.col("_metadata.file_path"), _EMPTY_AUTHORITY, "$1:/")
+                       .alias("file_path"),
                        drop_trailing_cr(F.col("value")).alias("value")))
     # The scan reports a fully qualified file path; map each back to the entry given.
     resolved = spark.createDataFrame(
-        [(p, _qualified(spark, p)) for p in distinct], "path string, prefix string")
+        [(p, prefix) for p in distinct for prefix in _prefixes(spark, p)],
+        "path string, prefix string")
     inside = (F.col("file_path") == F.col("prefix")) | F.col("file_path").startswith(
         F.concat(F.col("prefix"), F.lit("/")))
     tagged = scanned.join(F.broadcast(resolved), inside, "inner")
@@ -61,8 +69,10 @@ def read_inputs(spark: SparkSession, paths: str | list[str]) -> DataFrame:
             .select("input_id", "path", "value"))
 
 
-def _qualified(spark: SparkSession, path: str) -> str:
+def _prefixes(spark: SparkSession, path: str) -> list[str]:
+    """The file-system forms of an entry (several for a glob), as scans report them."""
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.makeQualified(hpath).toUri().toString()
+    statuses = fs.globStatus(hpath) or []
+    return [re.sub(_EMPTY_AUTHORITY, r"\1:/", s.getPath().toUri().toString()) for s in statuses]
