@@ -45,8 +45,9 @@ def read_inputs(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     """Lines of every input: ``input_id``, ``path`` and ``value``.
 
     Each distinct path is scanned once; a path listed twice is fanned out to
-    both of its list positions by a join with the (small) input list, so its
-    lines appear once per entry.
+    both of its list positions by a join with the input list, so its lines
+    appear once per entry. The list comes from the arguments, so the tables
+    broadcast here are as long as the argument list, not the data.
     """
     entries = split_paths(paths)
     distinct = list(dict.fromkeys(entries))
@@ -57,13 +58,16 @@ def read_inputs(spark: SparkSession, paths: str | list[str]) -> DataFrame:
                .select(F.regexp_replace(F.col("_metadata.file_path"), _EMPTY_AUTHORITY, "$1:/")
                        .alias("file_path"),
                        drop_trailing_cr(F.col("value")).alias("value")))
-    # The scan reports a fully qualified file path; map each back to the entry given.
+    # An entry names a file or a folder of files: a line belongs to every entry
+    # equal to its file's path or to that file's folder. Both are equi-join
+    # keys against the small table of resolved entries.
+    folder = F.regexp_replace(F.col("file_path"), "/[^/]*$", "")
+    keyed = scanned.select(F.explode(F.array_distinct(F.array(F.col("file_path"), folder)))
+                           .alias("prefix"), "value")
     resolved = spark.createDataFrame(
         [(p, prefix) for p in distinct for prefix in _prefixes(spark, p)],
         "path string, prefix string")
-    inside = (F.col("file_path") == F.col("prefix")) | F.col("file_path").startswith(
-        F.concat(F.col("prefix"), F.lit("/")))
-    tagged = scanned.join(F.broadcast(resolved), inside, "inner")
+    tagged = keyed.join(F.broadcast(resolved), on="prefix", how="inner")
     listed = input_list(spark, entries)
     return (tagged.join(F.broadcast(listed), on="path", how="inner")
             .select("input_id", "path", "value"))
