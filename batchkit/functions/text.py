@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 # A separator between words: a run of characters other than ASCII letters,
 # ASCII digits and underscore (what ``\W+`` means without Unicode classes).
 NON_WORD_RUN = "[^A-Za-z0-9_]+"
+# A word: a run of ASCII letters, digits and underscore.
+WORD_RUN = "[A-Za-z0-9_]+"
 
 
 def drop_trailing_cr(line: Column) -> Column:
@@ -26,8 +28,12 @@ def split_non_word(text: Column) -> Column:
 
 
 def words(text: Column) -> Column:
-    """Lower-cased words of a text as an array, empty pieces dropped."""
-    return F.filter(split_non_word(lower_text(text)), lambda piece: piece != "")
+    """Lower-cased words of a text as an array, in order.
+
+    The same as splitting the lower-cased text at separator runs and dropping
+    empty pieces, but matching word runs directly needs no filtering step.
+    """
+    return F.regexp_extract_all(lower_text(text), F.lit(WORD_RUN), 0)
 
 
 def char_length(text: Column) -> Column:

@@ -122,17 +122,26 @@ def classify_lines(lines: DataFrame, layout: Layout, *, value_col: str = "value"
     extra piece is empty (the trailing pipe); otherwise at least enough
     pieces for the kept positions are needed and extra pieces are ignored.
     With ``check_dates`` off, date fields pass through as unparsed text.
+
+    The line is split once into a column, and the typed fields and the
+    reason are computed from column references in separate projections, so
+    each piece is parsed once per line rather than once per use.
     """
     text = F.col(value_col)
     if strip_cr:
         text = drop_trailing_cr(text)
-    pieces = F.split(text, r"\|", -1)
-    n = F.size(pieces)
-    typed = {f.name: _typed(F.get(pieces, f.position), f.kind, check_dates)
-             for f in layout.fields}
+    split = lines.select("*", F.split(text, r"\|", -1).alias("_pieces"))
+    pieces = F.col("_pieces")
+    typed = split.select(
+        *lines.columns,
+        *[_typed(F.get(pieces, f.position), f.kind, check_dates).alias(f.name)
+          for f in layout.fields],
+        F.size(pieces).alias("_n"),
+        (F.get(pieces, layout.width) == "").alias("_last_empty"),
+        F.col(value_col).isNull().alias("_no_line"))
+    n = F.col("_n")
     if exact_width:
-        width_ok = (n == layout.width) | ((n == layout.width + 1)
-                                          & (F.get(pieces, layout.width) == ""))
+        width_ok = (n == layout.width) | ((n == layout.width + 1) & F.col("_last_empty"))
         width_reason = F.when(n < layout.width, F.lit("short")).otherwise(F.lit("long"))
     else:
         width_ok = n >= layout.min_pieces
@@ -140,32 +149,41 @@ def classify_lines(lines: DataFrame, layout: Layout, *, value_col: str = "value"
     number_ok = F.lit(True)
     for f in layout.fields:
         if f.kind in NUMERIC_KINDS:
-            number_ok = number_ok & typed[f.name].isNotNull()
+            number_ok = number_ok & F.col(f.name).isNotNull()
     date_ok = F.lit(True)
     if check_dates:
         for f in layout.fields:
             if f.kind == "date":
-                date_ok = date_ok & typed[f.name].isNotNull()
-    reason = (F.when(text.isNull() | ~width_ok, width_reason)
+                date_ok = date_ok & F.col(f.name).isNotNull()
+    reason = (F.when(F.col("_no_line") | ~width_ok, width_reason)
               .when(~number_ok, F.lit("number"))
               .when(~date_ok, F.lit("date")))
-    return lines.select("*", *[c.alias(name) for name, c in typed.items()],
+    return typed.select(*lines.columns, *[f.name for f in layout.fields],
                         reason.alias("reason"))
 
 
-def _output_columns(layout: Layout) -> list[Column]:
-    return [F.col(f.name) for f in layout.fields]
+def _rows_where(classified: DataFrame, columns: list[str], valid: bool) -> DataFrame:
+    """The rows whose ``reason`` is null (``valid``) or not, with ``columns``.
+
+    The choice is made inside a generator rather than by a filter: a filter
+    would be pushed below the projections and inline the parsing once per
+    reference, while the generator evaluates each field once.
+    """
+    fields = list(dict.fromkeys([*columns, "reason"]))
+    row = F.struct(*[F.col(c) for c in fields])
+    keep = (lambda r: r["reason"].isNull()) if valid else (lambda r: r["reason"].isNotNull())
+    return classified.select(F.inline(F.filter(F.array(row), keep))).select(*columns)
 
 
 def scan_lines(lines: DataFrame, layout: Layout, *, value_col: str = "value",
                check_dates: bool = False, exact_width: bool = False,
                strip_cr: bool = False, keep: tuple[str, ...] = ()) -> DataFrame:
     """The valid lines as typed rows with the layout's fields (plus ``keep`` columns)."""
-    classified = classify_lines(lines, layout, value_col=value_col,
+    source = lines.select(*dict.fromkeys([*keep, value_col]))
+    classified = classify_lines(source, layout, value_col=value_col,
                                 check_dates=check_dates, exact_width=exact_width,
                                 strip_cr=strip_cr)
-    return (classified.where(F.col("reason").isNull())
-            .select(*[F.col(k) for k in keep], *_output_columns(layout)))
+    return _rows_where(classified, [*keep, *[f.name for f in layout.fields]], valid=True)
 
 
 def invalid_lines(lines: DataFrame, layout: Layout, *, value_col: str = "value",
@@ -175,7 +193,8 @@ def invalid_lines(lines: DataFrame, layout: Layout, *, value_col: str = "value",
     classified = classify_lines(lines, layout, value_col=value_col,
                                 check_dates=check_dates, exact_width=exact_width,
                                 strip_cr=strip_cr)
-    return classified.where(F.col("reason").isNotNull()).select(*lines.columns, "reason")
+    bad = _rows_where(classified, [*lines.columns, "reason"], valid=False)
+    return bad
 
 
 def project_mask(lines: DataFrame, mask: str, *, value_col: str = "value",
