@@ -57,21 +57,34 @@ def first_n_per_group(df: DataFrame, group_col: str, order_col: str, n: int = 5,
         F.col(seq_col) <= n)
 
 
+def range_sorted(df: DataFrame, group_col: str, order_col: str, partitions: int) -> DataFrame:
+    """Rows range-partitioned and sorted on (group, order, seeded tie-breaker).
+
+    Adds ``_part`` (partition index) and ``_row`` (increasing within a
+    partition, in sorted order).
+    """
+    salted = df.select("*", F.rand(seed=7).alias("_tie"))
+    ordered = (salted.repartitionByRange(partitions, F.col(group_col), F.col(order_col),
+                                         F.col("_tie"))
+               .sortWithinPartitions(group_col, order_col, "_tie"))
+    return ordered.select(*df.columns, F.spark_partition_id().alias("_part"),
+                          F.monotonically_increasing_id().alias("_row"))
+
+
 def number_within_groups(df: DataFrame, group_col: str, order_col: str,
                          seq_col: str = "seq", partitions: int | None = None) -> DataFrame:
     """Number all rows of each group 1, 2, ... in ascending ``order_col``.
 
-    Equal values take consecutive numbers in an arbitrary order. The sorted,
-    tagged rows are checkpointed to the session's checkpoint folder so the
-    per-partition counts and the rows they are applied to come from one
-    materialisation, which also survives the loss of executors.
+    Equal values take consecutive numbers in an arbitrary order, so a seeded
+    draw is added as the last range key: one value repeated on a large share
+    of the rows is spread over many partitions instead of landing in one.
+    The sorted, tagged rows are checkpointed to the session's checkpoint
+    folder so the per-partition counts and the rows they are applied to come
+    from one materialisation, which also survives the loss of executors.
     """
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ordered = (df.repartitionByRange(n, F.col(group_col), F.col(order_col))
-               .sortWithinPartitions(group_col, order_col))
-    tagged = ordered.select("*", F.spark_partition_id().alias("_part"),
-                            F.monotonically_increasing_id().alias("_row"))
+    tagged = range_sorted(df, group_col, order_col, n)
     from batchkit.session import checkpoint_root
     checkpoint_root(spark)
     tagged = tagged.checkpoint(eager=True)

@@ -95,3 +95,15 @@ def test_row_text_renders_nulls_empty(spark):
                                                       "string", "int", "string", "double",
                                                       "string"])))
     assert row.select(pv.part_text().alias("t")).first().t == "1|n||b|t|5|c|1.23456789E7|"
+
+
+def test_numbering_spreads_one_repeated_text(spark):
+    rows = [(0, "same")] * 3000 + [(0, f"t{i:04d}") for i in range(1000)]
+    df = spark.createDataFrame(rows, "g int, text string")
+    got = pv.number_within_groups(df, "g", "text", partitions=8)
+    seqs = sorted(r.seq for r in got.collect())
+    assert seqs == list(range(1, 4001))
+    spread = pv.range_sorted(df, "g", "text", 8).where("text = 'same'")
+    assert spread.select("_part").distinct().count() > 1
+    same = sorted(r.seq for r in got.where("text = 'same'").collect())
+    assert same == list(range(1, 3001))
