@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from batchkit.functions.parse import parse_long
 from batchkit.operators import runlogs as rl
 from batchkit.operators import stats
 from batchkit.session import scratch_dir
@@ -158,3 +159,43 @@ def gen_exponential_column(spark: SparkSession, tables_dir: str, mean: float = 1
     """Every event with a seeded exponential draw keyed by ``event_id``."""
     events = read_table(spark, tables_dir, "events").select("event_id")
     return stats.add_exponential_column(events, "event_id", mean, seed)
+
+
+_FLAGS_SQL = """
+  CASE WHEN list_position(p, '--executionMode') IS NOT NULL
+       THEN p[list_position(p, '--executionMode') + 1] END AS mode,
+  CASE WHEN list_position(p, '--meanKillFrequency') IS NOT NULL
+            AND regexp_full_match(coalesce(p[list_position(p, '--meanKillFrequency') + 1], ''),
+                                  '[+-]?[0-9]+')
+       THEN TRY_CAST(p[list_position(p, '--meanKillFrequency') + 1] AS BIGINT) END
+    AS kill_frequency"""
+
+# Reference SQL (DuckDB): failures and restarts per job, mode and kill frequency.
+RESTARTS_BY_SETTING_SQL = f"""
+WITH counts AS ({RESTART_COUNTS_SQL}),
+keyed AS (
+  SELECT r.job, {_FLAGS_SQL}, c.failures, c.restarts
+  FROM (SELECT run_id, job, string_split(args, ' ') AS p FROM bench_runs) r
+  JOIN counts c ON r.run_id = c.run_id)
+SELECT job, mode, kill_frequency, COUNT(*) AS runs,
+       AVG(failures) AS mean_failures, AVG(restarts) AS mean_restarts,
+       MAX(restarts) AS max_restarts
+FROM keyed GROUP BY job, mode, kill_frequency
+"""
+
+
+def restarts_by_setting(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Injected failures and restarts per job, execution mode and kill frequency.
+
+    Shows how recovery work grows as kills become more frequent: runs, mean
+    failures, mean and largest restart count of the runs of each setting.
+    """
+    runs_df = _runs(spark, tables_dir)
+    counts = rl.restart_counts(runs_df, _logs(spark, tables_dir))
+    keyed = runs_df.join(counts, on="run_id").select(
+        "job", rl.flag_value(F.col("args"), "--executionMode").alias("mode"),
+        parse_long(rl.flag_value(F.col("args"), "--meanKillFrequency")).alias("kill_frequency"),
+        "failures", "restarts")
+    return keyed.groupBy("job", "mode", "kill_frequency").agg(
+        F.count(F.lit(1)).alias("runs"), F.avg("failures").alias("mean_failures"),
+        F.avg("restarts").alias("mean_restarts"), F.max("restarts").alias("max_restarts"))

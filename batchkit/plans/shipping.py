@@ -380,3 +380,48 @@ def load_customer_table(spark: SparkSession, tables_dir: str, table_out: str | N
     """Customer extract lines as a typed table of all eight columns."""
     return load_table(extract_lines(spark, tables_dir, "customer"), tbl.CUSTOMER_ALL,
                       table_out, quarantine_out)
+
+
+_INT = "regexp_full_match({x}, '[+-]?[0-9]+') AND TRY_CAST({x} AS BIGINT) IS NOT NULL"
+_DEC = "regexp_full_match({x}, '[+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)')"
+_DAY = ("regexp_full_match({x}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') "
+        "AND TRY_CAST({x} AS DATE) IS NOT NULL")
+
+
+def _reason_sql(table: str, name: str, min_pieces: int, numbers: list[tuple[str, int]],
+                dates: list[int]) -> str:
+    num = " AND ".join((_INT if kind == "int" else _DEC).format(x=f"coalesce(p[{i + 1}], '')")
+                       for kind, i in numbers)
+    day = " AND ".join(_DAY.format(x=f"coalesce(p[{i + 1}], '')") for i in dates) or "TRUE"
+    return f"""
+SELECT '{name}' AS table_name, line_id, src_file, value,
+       CASE WHEN len(p) < {min_pieces} THEN 'short' WHEN NOT ({num}) THEN 'number'
+            WHEN NOT ({day}) THEN 'date' END AS reason
+FROM (SELECT line_id, src_file, value, string_split(value, '|') AS p FROM {table})"""
+
+
+# Reference SQL (DuckDB): every extract line the filtered job skips, with its reason.
+INVALID_LINES_SQL = "SELECT * FROM (" + " UNION ALL ".join([
+    _reason_sql("lineitem_tbl", "lineitem", 11, [("int", 0), ("dec", 5), ("dec", 6)], [10]),
+    _reason_sql("customer_tbl", "customer", 7, [("int", 0)], []),
+    _reason_sql("orders_tbl", "orders", 8, [("int", 0), ("int", 1), ("int", 7)], [4]),
+]) + ") WHERE reason IS NOT NULL"
+
+# Reference SQL (DuckDB): skipped extract lines per table, file and reason.
+INVALID_LINES_BY_FILE_SQL = f"""
+SELECT table_name, src_file, reason, COUNT(*) AS lines
+FROM ({INVALID_LINES_SQL}) GROUP BY table_name, src_file, reason
+"""
+
+
+def invalid_lines_by_file(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many lines of each extract file the filtered job skips, by reason.
+
+    A quick view of which extract files are damaged and how; it aggregates
+    the invalid-line report per (table, file, reason).
+    """
+    report = invalid_line_report(extract_lines(spark, tables_dir, "lineitem"),
+                                 extract_lines(spark, tables_dir, "customer"),
+                                 extract_lines(spark, tables_dir, "orders"))
+    return report.groupBy("table_name", "src_file", "reason").agg(
+        F.count(F.lit(1)).alias("lines"))

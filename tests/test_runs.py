@@ -48,6 +48,7 @@ def test_records_append_and_read_back(spark, tmp_path):
     (rp.extract_job_runtime, rp.LOG_RUNTIMES_SQL), (rp.job_run_runtimes, rp.RUN_RUNTIMES_SQL),
     (rp.run_outcomes, rp.RUN_OUTCOMES_SQL), (rp.run_restart_counts, rp.RESTART_COUNTS_SQL),
     (rp.runtime_by_setting, rp.RUNTIME_BY_SETTING_SQL), (rp.agg_summary_stats, rp.VALUE_SUMMARY_SQL),
+    (rp.restarts_by_setting, rp.RESTARTS_BY_SETTING_SQL),
 ])
 def test_matches_reference_sql(spark, scale, fn, sql):
     assert_matches_sql(fn(spark, tables(scale)), sql, tables(scale))

@@ -81,6 +81,7 @@ def test_flagship_counts_and_totals(spark, scale, rows, total):
     (sp.join_customer_orders, sp.CUSTOMER_ORDERS_SQL),
     (sp.join_orders_lineitem, sp.ORDER_LINE_REVENUE_SQL),
     (sp.fn_discounted_price, sp.DISCOUNTED_PRICE_SQL),
+    (sp.invalid_lines_by_file, sp.INVALID_LINES_BY_FILE_SQL),
 ])
 def test_matches_reference_sql(spark, scale, fn, sql):
     assert_matches_sql(fn(spark, tables(scale)), sql, tables(scale))
@@ -146,3 +147,9 @@ def test_date_filters_on_text_timestamp_and_date(spark):
     days = ts.select(F.to_date("t").alias("t"))
     assert ops.filter_date_before(days, col="t").count() == 1
     assert ops.filter_date_after(days, col="t").count() == 1
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_invalid_line_report_matches_reference_sql(spark, scale, tmp_path):
+    report = sp.job_invalid_line_report(spark, tables(scale), quarantine=str(tmp_path / "q"))
+    assert_matches_sql(report, sp.INVALID_LINES_SQL, tables(scale))
