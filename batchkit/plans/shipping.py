@@ -209,6 +209,23 @@ def sink_console(spark: SparkSession, tables_dir: str, echo: bool = True) -> Dat
     return lines
 
 
+CUSTOMER_LINE_COLUMNS = ["c_custkey", "c_name", "c_nationkey", "c_acctbal", "c_mktsegment"]
+
+
+def sink_pipe_delimited(spark: SparkSession, tables_dir: str,
+                        target: str | None = None) -> DataFrame:
+    """Customer rows written as pipe-separated lines, then read back.
+
+    One task per input split writes its own file, replacing whatever the
+    target held; null is an empty field and doubles take their shortest
+    round-trip text. The default target is a new folder in shared scratch.
+    """
+    target = target or scratch_dir(spark, "customer-lines")
+    customers = read_table(spark, tables_dir, "customer").select(*CUSTOMER_LINE_COLUMNS)
+    sinks.write_delimited(customers, CUSTOMER_LINE_COLUMNS, target, sep="|")
+    return sinks.read_lines_back(spark, target)
+
+
 # --- readers of the extracts -------------------------------------------------
 
 def scan_lineitem_tbl(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -122,6 +122,16 @@ FROM (SELECT path, unnest({_WORDS_SQL.format(col='value')}) AS word FROM text_in
 GROUP BY path, word
 """
 
+# Reference SQL (DuckDB): every line both counters of the text job write, by path.
+INPUT_COUNTER_LINES_SQL = f"""
+SELECT 'lines' AS counter, path, '(' || path || ',' || COUNT(*) || ')' AS line
+FROM text_inputs GROUP BY path
+UNION ALL
+SELECT 'words' AS counter, path, word || ' ' || COUNT(*) AS line
+FROM (SELECT path, unnest({_WORDS_SQL.format(col='value')}) AS word FROM text_inputs) t
+GROUP BY path, word
+"""
+
 
 def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "text_inputs")
@@ -229,6 +239,31 @@ def sink_per_input(spark: SparkSession, tables_dir: str, prefix: str | None = No
     return sinks.read_per_input_back(spark, root, "path")
 
 
+def job_text_counts(spark: SparkSession, tables_dir: str, factor: int = 1,
+                    line_prefix: str | None = None, word_prefix: str | None = None,
+                    run_id: str | None = None) -> DataFrame:
+    """The whole text job over ``text_inputs``: both counters written, then read back.
+
+    Line counts go out as ``(path,count)`` lines and word counts as
+    ``word count`` lines, each input path in its own folder under
+    ``<prefix>--<run id>``; both branches share the run id. The result is
+    every written line with its counter (``lines`` or ``words``) and path.
+    """
+    run_id = run_id or new_run_id()
+    line_root = sinks.per_input_root(line_prefix or scratch_dir(spark, "line-counter"), run_id)
+    word_root = sinks.per_input_root(word_prefix or scratch_dir(spark, "word-counter"), run_id)
+    lines = _lines(spark, tables_dir)
+    line_counts = tc.line_counts(lines, "path", factor)
+    sinks.write_per_input(line_counts, "path",
+                          tuple_text([F.col("path"), F.col("line_count")]), line_root)
+    word_counts = tc.word_counts(lines, "path", "value", factor)
+    sinks.write_per_input(word_counts, "path", word_count_line(), word_root)
+    written_lines = sinks.read_per_input_back(spark, line_root, "path")
+    written_words = sinks.read_per_input_back(spark, word_root, "path")
+    return (written_lines.select(F.lit("lines").alias("counter"), "path", "line")
+            .unionByName(written_words.select(F.lit("words").alias("counter"), "path", "line")))
+
+
 def run_text_counts(spark: SparkSession, paths: str | list[str], *, factor: int = 1,
                     line_prefix: str | None = None, word_prefix: str | None = None,
                     run_id: str | None = None) -> dict[str, str]:

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import decimal
+import math
+
 from pyspark.sql import functions as F
 
 from batchkit.sinks import text as sinks
@@ -55,3 +58,43 @@ def test_print_lines(spark):
     seen = []
     sinks.print_lines(spark.createDataFrame([("a",), ("b",)], "v string"), "v", seen.append)
     assert sorted(seen) == ["a", "b"]
+
+
+def _jvm_double_text(x: float) -> str:
+    """Shortest round-trip text of a double in the JVM's layout, built from Python's repr."""
+    if x == 0:
+        return "-0.0" if math.copysign(1.0, x) < 0 else "0.0"
+    sign = "-" if x < 0 else ""
+    value = decimal.Decimal(repr(abs(x))).normalize()
+    digits = "".join(map(str, value.as_tuple().digits))
+    exp10 = len(digits) + value.as_tuple().exponent - 1
+    if 1e-3 <= abs(x) < 1e7:
+        plain = format(value, "f")
+        return sign + (plain if "." in plain else plain + ".0")
+    return f"{sign}{digits[0]}.{digits[1:] or '0'}E{exp10}"
+
+
+def test_jvm_double_text_helper():
+    assert [_jvm_double_text(v) for v in (901.0, -17.23, 12345678.9, 0.0001, 1e7, 0.5)] == [
+        "901.0", "-17.23", "1.23456789E7", "1.0E-4", "1.0E7", "0.5"]
+    assert _jvm_double_text(-0.0) == "-0.0" and _jvm_double_text(-2.5e-7) == "-2.5E-7"
+
+
+def test_customer_lines_round_trip(spark, tmp_path):
+    from batchkit.plans import shipping
+    from tests.conftest import tables
+
+    target = tmp_path / "customers"
+    target.mkdir()
+    (target / "stale.txt").write_text("left over\n")
+    got = [r.line for r in shipping.sink_pipe_delimited(spark, tables("odd"), str(target)).collect()]
+    assert not (target / "stale.txt").exists()
+    rows = spark.read.parquet(f"{tables('odd')}/customer.parquet").collect()
+
+    def field(v):
+        if v is None:
+            return ""
+        return _jvm_double_text(v) if isinstance(v, float) else str(v)
+
+    want = ["|".join(field(r[c]) for c in shipping.CUSTOMER_LINE_COLUMNS) for r in rows]
+    assert sorted(got) == sorted(want)

@@ -72,6 +72,16 @@ def test_document_line_counts_by_rule(spark):
     assert got == {"s": 3, "t": 2, "u": 2, None: 1}
 
 
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_whole_text_job_writes_both_counters(spark, scale, tmp_path):
+    got = tp.job_text_counts(spark, tables(scale), line_prefix=str(tmp_path / "lc"),
+                             word_prefix=str(tmp_path / "wc"), run_id="r7")
+    assert_matches_sql(got, tp.INPUT_COUNTER_LINES_SQL, tables(scale))
+    assert sorted(p.name for p in tmp_path.iterdir()) == ["lc--r7", "wc--r7"]
+    assert all(p.name.startswith("path=") for p in (tmp_path / "lc--r7").iterdir()
+               if p.is_dir())
+
+
 def test_text_job_over_files(spark, tmp_path):
     a = tmp_path / "a.txt"
     a.write_bytes("Hello world\r\nhello\rthere\n\nlast".encode())
