@@ -220,3 +220,19 @@ def top_revenue(result_with_exact: DataFrame, n: int = 10) -> DataFrame:
     top = result_with_exact.orderBy(*order).limit(n)
     ranked = top.withColumn("rank", F.row_number().over(Window.orderBy(*order)).cast("int"))
     return ranked.select("rank", *RESULT_COLUMNS)
+
+
+def revenue_by_date(result_with_exact: DataFrame, copies: int = DEFAULT_COPIES) -> DataFrame:
+    """Per order date: result orders, revenue with lines counted once, and ``copies`` times.
+
+    ``result_with_exact`` is :func:`revenue_by_order` run with ``copies=1``
+    and ``keep_exact``. Dates are few and the sums combine on the map side,
+    so a date holding most orders still costs one partial row per task.
+    """
+    per_date = result_with_exact.groupBy("o_orderdate").agg(
+        F.count(F.lit(1)).cast("bigint").alias("orders"),
+        F.sum("revenue_exact").alias("single_exact"))
+    return per_date.select(
+        "o_orderdate", "orders",
+        (F.col("single_exact") * F.lit(max(copies, 0))).cast("double").alias("revenue"),
+        F.col("single_exact").cast("double").alias("single_count_revenue"))

@@ -52,6 +52,26 @@ JOIN (SELECT * FROM lineitem UNION ALL SELECT * FROM lineitem
 GROUP BY 1, 3, 4
 """
 
+# Reference SQL (DuckDB): the flagship result summed per order date, beside
+# the same sums with every line item counted once.
+REVENUE_BY_ORDER_DATE_SQL = """
+WITH per_order AS (
+  SELECT l_orderkey, strftime(o_orderdate, '%Y-%m-%d') AS o_orderdate,
+         SUM(CAST(l_extendedprice AS DECIMAL(15,2))
+             * (1 - CAST(l_discount AS DECIMAL(15,2)))) AS single
+  FROM customer
+  JOIN orders ON c_custkey = o_custkey
+  JOIN lineitem ON l_orderkey = o_orderkey
+  WHERE c_mktsegment = 'AUTOMOBILE'
+    AND CAST(o_orderdate AS DATE) < DATE '1995-03-12'
+    AND CAST(l_shipdate AS DATE) > DATE '1995-03-12'
+  GROUP BY 1, 2
+)
+SELECT o_orderdate, COUNT(*) AS orders, CAST(3 * SUM(single) AS DOUBLE) AS revenue,
+       CAST(SUM(single) AS DOUBLE) AS single_count_revenue
+FROM per_order GROUP BY o_orderdate
+"""
+
 # Reference SQL (DuckDB): AUTOMOBILE customers exactly.
 SEGMENT_CUSTOMERS_SQL = """
 SELECT c_custkey, c_mktsegment FROM customer WHERE c_mktsegment = 'AUTOMOBILE'
@@ -127,6 +147,13 @@ def agg_revenue_unfiltered(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.revenue_by_order(c, o, li, filters=False)
 
 
+def revenue_by_order_date(spark: SparkSession, tables_dir: str,
+                          copies: int = ops.DEFAULT_COPIES) -> DataFrame:
+    """Flagship revenue per order date, beside the same sum with each line counted once."""
+    c, o, li = shared_tables(spark, tables_dir)
+    return ops.revenue_by_date(ops.revenue_by_order(c, o, li, copies=1, keep_exact=True), copies)
+
+
 def filter_segment(spark: SparkSession, tables_dir: str,
                    segment: str = ops.DEFAULT_SEGMENT) -> DataFrame:
     """Customers of one market segment, compared exactly."""

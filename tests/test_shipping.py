@@ -74,6 +74,7 @@ def test_flagship_counts_and_totals(spark, scale, rows, total):
 @pytest.mark.parametrize("fn,sql", [
     (sp.agg_revenue, sp.REVENUE_BY_ORDER_SQL),
     (sp.agg_revenue_unfiltered, sp.REVENUE_BY_ORDER_UNFILTERED_SQL),
+    (sp.revenue_by_order_date, sp.REVENUE_BY_ORDER_DATE_SQL),
     (sp.filter_segment, sp.SEGMENT_CUSTOMERS_SQL),
     (sp.filter_date_before, sp.ORDERS_BEFORE_SQL),
     (sp.filter_date_after, sp.LINEITEMS_AFTER_SQL),
@@ -87,6 +88,15 @@ def test_matches_reference_sql(spark, scale, fn, sql):
     assert_matches_sql(fn(spark, tables(scale)), sql, tables(scale))
 
 
+def test_revenue_by_date_adds_up_to_the_job(spark):
+    by_order = sp.agg_revenue(spark, tables("sf0.01")).collect()
+    by_date = sp.revenue_by_order_date(spark, tables("sf0.01")).collect()
+    assert sum(r.orders for r in by_date) == len(by_order)
+    assert round(sum(r.revenue for r in by_date), 2) == round(sum(r.revenue for r in by_order), 2)
+    for r in by_date:
+        assert abs(r.revenue - 3 * r.single_count_revenue) <= 1e-9 * abs(r.revenue)
+
+
 def test_top10_is_exact_order_of_the_job(spark):
     d = tables("sf0.01")
     full = sp.shipping_priority_from_lines(sp.extract_lines(spark, d, "lineitem"),
