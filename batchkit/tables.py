@@ -13,3 +13,24 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 def table_rows(spark: SparkSession, tables_dir: str, name: str) -> int:
     """Row count of a table (answered from Parquet footers)."""
     return read_table(spark, tables_dir, name).count()
+
+
+def stream_table(spark: SparkSession, tables_dir: str, name: str,
+                 max_files_per_trigger: int | None = None) -> DataFrame:
+    """``<tables_dir>/<name>.parquet`` as a streaming source of its files.
+
+    A table stored as a folder is watched as that folder; a table stored as
+    one file is watched through its parent folder, filtered to the file's
+    name. The schema is taken from the table as it is now.
+    """
+    path = f"{tables_dir.rstrip('/')}/{name}.parquet"
+    schema = spark.read.parquet(path).schema
+    reader = spark.readStream.schema(schema)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if fs.getFileStatus(hpath).isDirectory():
+        return reader.parquet(path)
+    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(tables_dir.rstrip("/"))
