@@ -108,3 +108,21 @@ def runtime_by_setting(runtimes: DataFrame) -> DataFrame:
     return keyed.groupBy("job", "mode", "kill_frequency").agg(
         F.count(F.lit(1)).alias("runs"), F.count("runtime_ms").alias("timed"),
         F.avg("runtime_ms").alias("mean_runtime_ms"), F.max("runtime_ms").alias("max_runtime_ms"))
+
+
+def recovery_overhead(by_setting: DataFrame) -> DataFrame:
+    """Each setting's mean runtime beside the same job and mode run without kills.
+
+    ``by_setting`` is the output of :func:`runtime_by_setting`; the baseline
+    of a (job, mode) is its row with a null kill frequency. ``slowdown`` is
+    the ratio of the two means, null when either is missing. The input has
+    one row per setting, so the self-join is of a table of settings, not runs.
+    """
+    base = by_setting.where(F.col("kill_frequency").isNull()).select(
+        F.col("job").alias("b_job"), F.col("mode").alias("b_mode"),
+        F.col("mean_runtime_ms").alias("baseline_runtime_ms"))
+    on = (F.col("job") == F.col("b_job")) & F.col("mode").eqNullSafe(F.col("b_mode"))
+    joined = by_setting.join(base, on, "left")
+    return joined.select("job", "mode", "kill_frequency", "timed", "mean_runtime_ms",
+                         "baseline_runtime_ms",
+                         (F.col("mean_runtime_ms") / F.col("baseline_runtime_ms")).alias("slowdown"))

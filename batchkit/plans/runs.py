@@ -77,6 +77,17 @@ SELECT job, mode, kill_frequency, COUNT(*) AS runs, COUNT(ms) AS timed,
 FROM keyed GROUP BY job, mode, kill_frequency
 """
 
+# Reference SQL (DuckDB): each setting's mean runtime against the same job
+# and mode without kills.
+RECOVERY_OVERHEAD_SQL = f"""
+WITH s AS ({RUNTIME_BY_SETTING_SQL})
+SELECT s.job, s.mode, s.kill_frequency, s.timed, s.mean_runtime_ms,
+       b.mean_runtime_ms AS baseline_runtime_ms,
+       s.mean_runtime_ms / b.mean_runtime_ms AS slowdown
+FROM s LEFT JOIN s b
+  ON s.job = b.job AND s.mode IS NOT DISTINCT FROM b.mode AND b.kill_frequency IS NULL
+"""
+
 # Reference SQL (DuckDB): count, mean and exact total of event values.
 VALUE_SUMMARY_SQL = """
 SELECT COUNT(value) AS n,
@@ -119,6 +130,11 @@ def runtime_by_setting(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rl.runtime_by_setting(job_run_runtimes(spark, tables_dir))
 
 
+def recovery_overhead_by_setting(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much each kill frequency slows a job and mode down against no kills."""
+    return rl.recovery_overhead(runtime_by_setting(spark, tables_dir))
+
+
 def append_run_records(runtimes: DataFrame, target: str) -> None:
     """Append ``job;runtime;args`` lines for the runs to a growing record."""
     sinks.append_lines(runtimes, rl.record_line(F.col("job"), F.col("runtime_ms"), F.col("args")),

@@ -49,6 +49,7 @@ def test_records_append_and_read_back(spark, tmp_path):
     (rp.run_outcomes, rp.RUN_OUTCOMES_SQL), (rp.run_restart_counts, rp.RESTART_COUNTS_SQL),
     (rp.runtime_by_setting, rp.RUNTIME_BY_SETTING_SQL), (rp.agg_summary_stats, rp.VALUE_SUMMARY_SQL),
     (rp.restarts_by_setting, rp.RESTARTS_BY_SETTING_SQL),
+    (rp.recovery_overhead_by_setting, rp.RECOVERY_OVERHEAD_SQL),
 ])
 def test_matches_reference_sql(spark, scale, fn, sql):
     assert_matches_sql(fn(spark, tables(scale)), sql, tables(scale))
@@ -74,3 +75,16 @@ def test_exponential_draws_are_stable_and_distributed(spark):
     assert all(s >= 0 for _, s in a)
     doubled = rp.gen_exponential_column(spark, d, mean=2.0).collect()
     assert abs(sum(r.sample for r in doubled) / n - 2.0) < 10 / n ** 0.5
+
+
+def test_recovery_overhead_by_hand(spark):
+    by_setting = spark.createDataFrame(
+        [("q3", "BATCH", None, 2, 100.0), ("q3", "BATCH", 10, 2, 250.0),
+         ("q3", None, None, 1, 80.0), ("q3", None, 5, 1, 120.0),
+         ("text", "PIPELINED", 20, 0, None), ("text", "PIPELINED", None, 1, 50.0)],
+        "job string, mode string, kill_frequency bigint, timed bigint, mean_runtime_ms double")
+    got = {(r.job, r.mode, r.kill_frequency): r.slowdown
+           for r in rl.recovery_overhead(by_setting).collect()}
+    assert got == {("q3", "BATCH", None): 1.0, ("q3", "BATCH", 10): 2.5, ("q3", None, None): 1.0,
+                   ("q3", None, 5): 1.5, ("text", "PIPELINED", 20): None,
+                   ("text", "PIPELINED", None): 1.0}
