@@ -232,6 +232,9 @@ def revenue_by_date(result_with_exact: DataFrame, copies: int = DEFAULT_COPIES)
     per_date = result_with_exact.groupBy("o_orderdate").agg(
         F.count(F.lit(1)).cast("bigint").alias("orders"),
         F.sum("revenue_exact").alias("single_exact"))
+    if copies <= 0:
+        # With no copies the job itself has no rows, so no date has orders.
+        per_date = per_date.where(F.lit(False))
     return per_date.select(
         "o_orderdate", "orders",
         (F.col("single_exact") * F.lit(max(copies, 0))).cast("double").alias("revenue"),

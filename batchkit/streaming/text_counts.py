@@ -16,7 +16,9 @@ lines can arrive over several batches. Its counts are streaming state: one
 grouped count keyed by (path, kind, word), kept in the checkpoint folder,
 and each batch writes the keys it changed with their new totals
 (update mode). Since totals only grow, the latest total of a key is its
-largest written value.
+largest written value. State and written totals are unscaled; a
+replication factor is applied when totals are read, so runs over one
+checkpoint may use different factors.
 """
 
 from __future__ import annotations
@@ -75,34 +77,28 @@ def read_counts(spark: SparkSession, output_dir: str) -> DataFrame:
     return spark.read.parquet(output_dir).select(*COUNT_COLUMNS)
 
 
-def count_items(lines: DataFrame, factor: int = 1) -> DataFrame:
-    """One ``(path, kind, word)`` item per line (kind ``lines``) and per word of it (``word``).
-
-    With ``factor`` 0 or less the word items are dropped; lines still count, as 0.
-    """
+def count_items(lines: DataFrame) -> DataFrame:
+    """One ``(path, kind, word)`` item per line (kind ``lines``) and per word of it (``word``)."""
     line_item = F.array(F.struct(F.lit("lines").alias("kind"),
                                  F.lit(None).cast("string").alias("word")))
     word_items = F.transform(words(F.col("value")),
                              lambda w: F.struct(F.lit("word").alias("kind"), w.alias("word")))
-    items = F.concat(line_item, word_items) if factor > 0 else line_item
-    return lines.select("path", F.explode(items).alias("item")).select(
+    return lines.select("path", F.explode(F.concat(line_item, word_items)).alias("item")).select(
         "path", "item.kind", "item.word")
 
 
 def start_line_table_counts(lines: DataFrame, output_dir: str, checkpoint_dir: str, *,
-                            factor: int = 1, available_now: bool = True) -> StreamingQuery:
+                            available_now: bool = True) -> StreamingQuery:
     """Start the stateful counters over a streaming table of lines.
 
     The grouped count is combined within each task before the state
     shuffle, so a hot word or a large input adds one partial row per task.
     """
-    totals = count_items(lines, factor).groupBy("path", "kind", "word").agg(
+    totals = count_items(lines).groupBy("path", "kind", "word").agg(
         F.count(F.lit(1)).alias("n"))
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        (batch.select("path", "kind", "word",
-                      (F.col("n") * F.lit(max(factor, 0))).cast("bigint").alias("count"))
-         .write.mode("overwrite").parquet(f"{output_dir}/batch={batch_id}"))
+        batch.write.mode("overwrite").parquet(f"{output_dir}/batch={batch_id}")
 
     writer = (totals.writeStream.outputMode("update").foreachBatch(write_batch)
               .option("checkpointLocation", checkpoint_dir))
@@ -111,11 +107,17 @@ def start_line_table_counts(lines: DataFrame, output_dir: str, checkpoint_dir: s
     return writer.start()
 
 
-def read_latest_counts(spark: SparkSession, output_dir: str) -> DataFrame:
-    """The current total of every key written by :func:`start_line_table_counts`."""
+def read_latest_counts(spark: SparkSession, output_dir: str, factor: int = 1) -> DataFrame:
+    """Current totals written by :func:`start_line_table_counts`, every line taken ``factor`` times.
+
+    With ``factor`` 0 or less lines count 0 and no word is left.
+    """
     updates = spark.read.parquet(output_dir)
-    return updates.groupBy("path", "kind", "word").agg(
-        F.max("count").cast("bigint").alias("count"))
+    latest = updates.groupBy("path", "kind", "word").agg(F.max("n").alias("n"))
+    if factor <= 0:
+        latest = latest.where(F.col("kind") == F.lit("lines"))
+    return latest.select("path", "kind", "word",
+                         (F.col("n") * F.lit(max(factor, 0))).cast("bigint").alias("count"))
 
 
 # Reference SQL (DuckDB): line and word counts of every path of text_inputs.
@@ -145,6 +147,6 @@ def text_counts_incremental(spark: SparkSession, tables_dir: str, factor: int =
     root = root or scratch_dir(spark, "text-counts-stream")
     lines = stream_table(spark, tables_dir, "text_inputs", max_files_per_trigger)
     query = start_line_table_counts(lines.select("path", "value"), f"{root}/updates",
-                                    f"{root}/checkpoint", factor=factor)
+                                    f"{root}/checkpoint")
     query.awaitTermination()
-    return read_latest_counts(spark, f"{root}/updates")
+    return read_latest_counts(spark, f"{root}/updates", factor)

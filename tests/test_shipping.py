@@ -95,6 +95,8 @@ def test_revenue_by_date_adds_up_to_the_job(spark):
     assert round(sum(r.revenue for r in by_date), 2) == round(sum(r.revenue for r in by_order), 2)
     for r in by_date:
         assert abs(r.revenue - 3 * r.single_count_revenue) <= 1e-9 * abs(r.revenue)
+    assert sp.agg_revenue(spark, tables("sf0.001"), copies=0).count() == 0
+    assert sp.revenue_by_order_date(spark, tables("sf0.001"), copies=0).count() == 0
 
 
 def test_top10_is_exact_order_of_the_job(spark):

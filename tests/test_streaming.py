@@ -51,3 +51,28 @@ def test_incremental_table_counts_match_sql(spark, scale, tmp_path):
     assert_matches_sql(got, st.INPUT_LINE_AND_WORD_COUNTS_SQL, tables(scale))
     again = st.text_counts_incremental(spark, tables(scale), root=str(tmp_path / "r"))
     assert sorted(map(tuple, again.collect()), key=str) == sorted(map(tuple, got.collect()), key=str)
+
+
+def test_factor_applies_when_reading_so_reruns_may_change_it(spark, tmp_path):
+    src = tmp_path / "lines"
+    src.mkdir()
+    out, ckpt = str(tmp_path / "out"), str(tmp_path / "ckpt")
+    schema = "path string, value string"
+
+    def add_and_run(i, rows):
+        spark.createDataFrame(rows, schema).coalesce(1).write.parquet(str(src / f"part{i}"))
+        stream = spark.readStream.schema(schema).parquet(str(src / "*"))
+        st.start_line_table_counts(stream, out, ckpt).awaitTermination()
+
+    add_and_run(0, [("a", "one two"), ("b", "two")])
+    tripled = {(r.path, r.kind, r.word): r["count"]
+               for r in st.read_latest_counts(spark, out, factor=3).collect()}
+    assert tripled == {("a", "lines", None): 3, ("a", "word", "one"): 3, ("a", "word", "two"): 3,
+                       ("b", "lines", None): 3, ("b", "word", "two"): 3}
+    add_and_run(1, [("a", "two")])
+    once = {(r.path, r.kind, r.word): r["count"]
+            for r in st.read_latest_counts(spark, out, factor=1).collect()}
+    assert once == {("a", "lines", None): 2, ("a", "word", "one"): 1, ("a", "word", "two"): 2,
+                    ("b", "lines", None): 1, ("b", "word", "two"): 1}
+    none = {(r.path, r.kind): r["count"] for r in st.read_latest_counts(spark, out, factor=0).collect()}
+    assert none == {("a", "lines"): 0, ("b", "lines"): 0}
