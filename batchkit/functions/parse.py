@@ -3,6 +3,8 @@
 ``try_cast`` alone is too forgiving for extracts: it trims spaces, accepts
 exponents and rounds extra decimals. Each parser here first checks the text
 against an exact pattern and only then casts, so a bad field becomes null.
+Patterns end in ``\\z`` (the very end of the text): ``$`` would also match
+before a final line break, which the cast then trims away.
 """
 
 from __future__ import annotations
@@ -11,13 +13,13 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Whole numbers: optional sign, digits only, not empty.
-INTEGER_TEXT = r"^[+-]?[0-9]+$"
+INTEGER_TEXT = r"^[+-]?[0-9]+\z"
 # Decimal numbers: optional sign, digits with at most one point, not empty.
-DECIMAL_TEXT = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)$"
+DECIMAL_TEXT = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)\z"
 # Money amounts: as DECIMAL_TEXT with at most two digits after the point.
-CENTS_TEXT = r"^[+-]?([0-9]+(\.[0-9]{0,2})?|\.[0-9]{1,2})$"
+CENTS_TEXT = r"^[+-]?([0-9]+(\.[0-9]{0,2})?|\.[0-9]{1,2})\z"
 # Calendar dates: four-digit year, two-digit month and day.
-ISO_DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+ISO_DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 
 def parse_long(text: Column) -> Column:

@@ -94,6 +94,10 @@ def gen_comment_text(spark: SparkSession, tables_dir: str,
     return parts.unionByName(customers).unionByName(orders).unionByName(lines)
 
 
+# Columns held as doubles that extracts carry as whole numbers (``17``, not ``17.0``).
+WHOLE_NUMBER_COLUMNS = {"l_quantity"}
+
+
 def run_generate_tpch(spark: SparkSession, scale: float, slices: int, output: str,
                       seed: int = gen.DEFAULT_SEED) -> DataFrame:
     """Generate the eight tables and write each as ``.tbl`` lines under ``output/<table>``.
@@ -104,7 +108,9 @@ def run_generate_tpch(spark: SparkSession, scale: float, slices: int, output: st
     gen.check_parameters(scale, slices)
     for name in gen.TABLE_ORDER:
         df = gen.generate(spark, name, scale, slices, seed)
-        sinks.write_delimited(df, df.columns, f"{output}/{name}", sep="|", trailing=True)
+        columns = [F.col(c).cast("bigint") if c in WHOLE_NUMBER_COLUMNS else F.col(c)
+                   for c in df.columns]
+        sinks.write_delimited(df, columns, f"{output}/{name}", sep="|", trailing=True)
     counts = None
     for name in gen.TABLE_ORDER:
         part = sinks.read_lines_back(spark, f"{output}/{name}").select(F.lit(name).alias("table_name"))

@@ -25,7 +25,7 @@ FROM job_logs WHERE contains(line, 'Job Runtime')
 RUN_RUNTIMES_SQL = f"""
 WITH hits AS (
   SELECT run_id, line_no, {_RUNTIME_SQL} AS ms FROM job_logs WHERE contains(line, 'Job Runtime')),
-firsts AS (SELECT run_id, arg_min(ms, line_no) AS ms FROM hits GROUP BY run_id)
+firsts AS (SELECT run_id, first(ms ORDER BY line_no) AS ms FROM hits GROUP BY run_id)
 SELECT r.run_id, r.job, f.ms AS runtime_ms, r.args
 FROM bench_runs r LEFT JOIN firsts f ON r.run_id = f.run_id
 """
@@ -58,7 +58,7 @@ FROM bench_runs r LEFT JOIN (
 RUNTIME_BY_SETTING_SQL = f"""
 WITH hits AS (
   SELECT run_id, line_no, {_RUNTIME_SQL} AS ms FROM job_logs WHERE contains(line, 'Job Runtime')),
-firsts AS (SELECT run_id, arg_min(ms, line_no) AS ms FROM hits GROUP BY run_id),
+firsts AS (SELECT run_id, first(ms ORDER BY line_no) AS ms FROM hits GROUP BY run_id),
 runs AS (
   SELECT r.job, string_split(r.args, ' ') AS p, f.ms
   FROM bench_runs r LEFT JOIN firsts f ON r.run_id = f.run_id),

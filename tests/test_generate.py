@@ -120,6 +120,15 @@ def test_generate_job_writes_tbl_lines(spark, tmp_path):
     assert counts["part"] == 200 and counts["partsupp"] == 800 and counts["orders"] == 1500
     first = spark.read.text(str(tmp_path / "region")).first().value
     assert first.endswith("|") and first.count("|") == 3
+    # The written extracts load back completely through the strict typed loaders.
+    from batchkit.plans.shipping import load_table
+    from batchkit.sources import delimited as tbl
+    for name, layout in [("lineitem", tbl.LINEITEM_ALL), ("orders", tbl.ORDERS_ALL),
+                         ("customer", tbl.CUSTOMER_ALL)]:
+        lines = tbl.read_lines(spark, str(tmp_path / name))
+        assert load_table(lines, layout).count() == counts[name]
+    quantities = {r.value.split("|")[4] for r in spark.read.text(str(tmp_path / "lineitem")).collect()}
+    assert quantities <= {str(q) for q in range(1, 51)}
 
 
 def test_scale_follows_the_tables(spark):

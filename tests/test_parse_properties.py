@@ -21,7 +21,9 @@ _date_like = st.one_of(
               st.integers(0, 13), st.integers(0, 32)),
     st.builds(lambda y, m, d, sep: f"{y}{sep}{m}{sep}{d}", st.integers(0, 99999),
               st.integers(0, 99), st.integers(0, 99), st.sampled_from(["-", "/", "", " - "])),
-    st.text(alphabet="0123456789-/ +.T:", max_size=14),
+    st.text(alphabet="0123456789-/ +.T:\r\n", max_size=14),
+    st.builds(lambda d, end: d + end, st.sampled_from(["1995-03-12", "2000-02-29"]),
+              st.sampled_from(["\n", "\r", "\r\n", " ", "\u2028", "\u0085"])),
 )
 
 _number_like = st.one_of(
@@ -29,7 +31,9 @@ _number_like = st.one_of(
     st.builds(lambda sign, whole, frac: f"{sign}{whole}{frac}", st.sampled_from(["", "+", "-"]),
               st.sampled_from(["", "0", "7", "00012", "9999999999999", "12345678901234"]),
               st.sampled_from(["", ".", ".5", ".05", ".123", ".10", ".999"])),
-    st.text(alphabet="0123456789+-. e", max_size=22),
+    st.text(alphabet="0123456789+-. e\r\n", max_size=22),
+    st.builds(lambda n, end: n + end, st.sampled_from(["12", "-7.5", ".05", "+3."]),
+              st.sampled_from(["\n", "\r", "\r\n", "\u2028", "\u0085"])),
 )
 
 

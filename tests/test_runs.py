@@ -55,6 +55,18 @@ def test_matches_reference_sql(spark, scale, fn, sql):
     assert_matches_sql(fn(spark, tables(scale)), sql, tables(scale))
 
 
+def test_summary_counts_and_sums_the_same_values(spark):
+    df = spark.createDataFrame([(1.0,), (2.0,), (None,), (2.0,)], "value double")
+    assert tuple(stats.summary_stats(df, "value").first()) == (3, 5.0 / 3, 5.0)
+    with_nan = df.union(spark.createDataFrame([(float("nan"),)], "value double"))
+    n, mean, total = stats.summary_stats(with_nan, "value").first()
+    assert n == 4 and mean != mean and total != total
+    with_inf = df.union(spark.createDataFrame([(float("inf"),)], "value double"))
+    assert tuple(stats.summary_stats(with_inf, "value").first()) == (4, float("inf"), float("inf"))
+    huge = spark.createDataFrame([(1e40,), (1.0,)], "value double")
+    assert tuple(stats.summary_stats(huge, "value").first()) == (2, 5e39, 1e40)
+
+
 def test_summary_of_nothing(spark):
     df = spark.createDataFrame([(None,), (None,)], "value double")
     assert tuple(stats.summary_stats(df, "value").first()) == (0, None, None)
