@@ -215,3 +215,42 @@ def restarts_by_setting(spark: SparkSession, tables_dir: str) -> DataFrame:
     return keyed.groupBy("job", "mode", "kill_frequency").agg(
         F.count(F.lit(1)).alias("runs"), F.avg("failures").alias("mean_failures"),
         F.avg("restarts").alias("mean_restarts"), F.max("restarts").alias("max_restarts"))
+
+
+# Reference SQL (DuckDB): run outcomes per job, mode and kill frequency.
+OUTCOMES_BY_SETTING_SQL = f"""
+WITH outcomes AS ({RUN_OUTCOMES_SQL}),
+keyed AS (
+  SELECT r.job, {_FLAGS_SQL}, o.outcome
+  FROM (SELECT run_id, job, string_split(args, ' ') AS p FROM bench_runs) r
+  JOIN outcomes o ON r.run_id = o.run_id)
+SELECT job, mode, kill_frequency, COUNT(*) AS runs,
+       COUNT(*) FILTER (WHERE outcome = 'finished') AS finished,
+       COUNT(*) FILTER (WHERE outcome = 'failed') AS failed,
+       COUNT(*) FILTER (WHERE outcome = 'unknown') AS unknown,
+       COUNT(*) FILTER (WHERE outcome = 'no_log') AS no_log,
+       COUNT(*) FILTER (WHERE outcome = 'failed') / COUNT(*) AS failed_share
+FROM keyed GROUP BY job, mode, kill_frequency
+"""
+
+
+def outcomes_by_setting(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How runs ended per job, execution mode and kill frequency.
+
+    Counts finished, failed, unknown and log-less runs of each setting and
+    the share that failed, to show at which kill rate jobs stop recovering.
+    """
+    runs_df = _runs(spark, tables_dir)
+    outcomes = rl.run_outcomes(runs_df, _logs(spark, tables_dir))
+    keyed = runs_df.join(outcomes, on="run_id").select(
+        "job", rl.flag_value(F.col("args"), "--executionMode").alias("mode"),
+        parse_long(rl.flag_value(F.col("args"), "--meanKillFrequency")).alias("kill_frequency"),
+        "outcome")
+
+    def runs_with(outcome: str):
+        return F.count(F.when(F.col("outcome") == F.lit(outcome), 1)).alias(outcome)
+
+    per_setting = keyed.groupBy("job", "mode", "kill_frequency").agg(
+        F.count(F.lit(1)).alias("runs"), runs_with("finished"), runs_with("failed"),
+        runs_with("unknown"), runs_with("no_log"))
+    return per_setting.withColumn("failed_share", F.col("failed") / F.col("runs"))

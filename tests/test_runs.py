@@ -50,6 +50,7 @@ def test_records_append_and_read_back(spark, tmp_path):
     (rp.runtime_by_setting, rp.RUNTIME_BY_SETTING_SQL), (rp.agg_summary_stats, rp.VALUE_SUMMARY_SQL),
     (rp.restarts_by_setting, rp.RESTARTS_BY_SETTING_SQL),
     (rp.recovery_overhead_by_setting, rp.RECOVERY_OVERHEAD_SQL),
+    (rp.outcomes_by_setting, rp.OUTCOMES_BY_SETTING_SQL),
 ])
 def test_matches_reference_sql(spark, scale, fn, sql):
     assert_matches_sql(fn(spark, tables(scale)), sql, tables(scale))
