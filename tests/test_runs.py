@@ -31,6 +31,22 @@ def test_run_table_keeps_runs_without_runtime(spark):
     assert sorted(tuple(r) for r in rl.run_runtimes(runs, logs2).collect())[0] == (1, "j", 7, "a")
 
 
+def test_runtime_sql_agrees_on_unparsable_first_lines(spark, tmp_path):
+    runs = spark.createDataFrame([(1, "j", "a"), (2, "j", "b"), (3, "k", "c")],
+                                 "run_id long, job string, args string")
+    logs = spark.createDataFrame(
+        [(1, 1, "Job Runtime: x ms"), (1, 2, "Job Runtime: 7 ms"),
+         (2, 1, "Job Runtime: 12\r"), (2, 2, "Job Runtime: 12 ms"),
+         (3, 3, "Job Runtime: 5 ms"), (3, 3, "Job Runtime: 5 ms")],
+        "run_id long, line_no int, line string")
+    runs.write.parquet(str(tmp_path / "bench_runs.parquet"))
+    logs.write.parquet(str(tmp_path / "job_logs.parquet"))
+    got = rp.job_run_runtimes(spark, str(tmp_path))
+    assert sorted(tuple(r) for r in got.collect()) == [(1, "j", None, "a"), (2, "j", None, "b"),
+                                                       (3, "k", 5, "c")]
+    assert_matches_sql(got, rp.RUN_RUNTIMES_SQL, str(tmp_path))
+
+
 def test_records_append_and_read_back(spark, tmp_path):
     runs = spark.createDataFrame([(1, "j", 5, "a;b"), (2, "k", None, "c")],
                                  "run_id long, job string, runtime_ms long, args string")
