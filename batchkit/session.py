@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import SparkSession
 
@@ -24,13 +25,32 @@ DEFAULT_CONF = {
 }
 
 
+# Sizing for a cluster reading tens of terabytes, used only where the
+# deployment has not set the key itself. Adaptive execution merges small
+# shuffle partitions toward the advisory size but cannot split large ones
+# (outside skewed joins), so the initial count is set high: a 10 TB shuffle
+# then gives partitions of about 300 MB before merging. Larger scan splits
+# keep the number of map tasks, and so of shuffle blocks, manageable.
+CLUSTER_CONF = {
+    "spark.sql.shuffle.partitions": "32768",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.files.maxPartitionBytes": "512m",
+}
+
+
+def cluster_defaults(already_set: Callable[[str], bool]) -> dict[str, str]:
+    """The entries of :data:`CLUSTER_CONF` whose keys are not already set."""
+    return {key: value for key, value in CLUSTER_CONF.items() if not already_set(key)}
+
+
 def build_session(app_name: str = "batchkit", master: str | None = None,
                   shuffle_partitions: int | None = None,
                   extra_conf: dict[str, str] | None = None) -> SparkSession:
     """Create or reuse a session with adaptive execution switched on.
 
-    On a cluster leave ``master`` unset so spark-submit decides; locally pass
-    ``local[N]`` and a shuffle partition count close to N.
+    On a cluster leave ``master`` unset so spark-submit decides; the
+    :data:`CLUSTER_CONF` sizes then apply to every key the deployment left
+    unset. Locally pass ``local[N]`` and a shuffle partition count close to N.
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
@@ -41,7 +61,11 @@ def build_session(app_name: str = "batchkit", master: str | None = None,
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     for key, value in (extra_conf or {}).items():
         builder = builder.config(key, value)
-    return builder.getOrCreate()
+    spark = builder.getOrCreate()
+    if not spark.sparkContext.master.startswith("local"):
+        for key, value in cluster_defaults(spark.sparkContext.getConf().contains).items():
+            spark.conf.set(key, value)
+    return spark
 
 
 def checkpoint_root(spark: SparkSession) -> str:
