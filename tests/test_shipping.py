@@ -137,6 +137,10 @@ def test_flagship_plan_pushes_filters_and_stays_in_the_jvm(spark):
     assert "LessThan(o_orderdate" in plan and "GreaterThanOrEqual(l_shipdate" in plan
     assert "partial_sum" in plan
     assert "Python" not in plan
+    # Copies are counted by multiplying sums, never generated as rows.
+    assert "Generate" not in plan
+    assert ("ReadSchema: struct<l_orderkey:bigint,l_extendedprice:double,l_discount:double,"
+            "l_shipdate:timestamp_ntz>") in plan
 
 
 def test_union_copies_keeps_duplicates(spark):

@@ -105,3 +105,10 @@ def test_replicate_rows_numbers_copies(spark):
     assert sorted(tuple(r) for r in tc.replicate_rows(df, 2).collect()) == [
         (1, 1), (1, 1), (1, 2), (1, 2)]
     assert tc.replicate_rows(df, -1).count() == 0
+
+
+def test_replicated_counts_multiply_instead_of_copying(spark):
+    counts = tp.job_text_counts_exploded(spark, tables("sf0.01"))
+    plan = counts._jdf.queryExecution().executedPlan().toString()
+    assert "sequence(" not in plan and "Python" not in plan
+    assert "partial_count" in plan
