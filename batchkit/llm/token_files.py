@@ -26,7 +26,6 @@ from __future__ import annotations
 import json
 import os
 import re
-from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -37,7 +36,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from batchkit.llm.tables import written
-from batchkit.llm.words import slices
+from batchkit.llm.words import hash_words, slices, text_bytes
 from batchkit.tables import read_table
 
 BLOCK_SCHEMA = ("part int, block long, first_token long, n_tokens long, doc_ids array<long>, lengths array<long>, "
@@ -50,7 +49,14 @@ _PLACES = np.arange(4, dtype=np.uint8)
 
 def pack(ids: np.ndarray) -> tuple[bytes, bytes, bytes]:
     """The id table, control bytes and data bytes of a block."""
-    present, number, counts = np.unique(ids, return_inverse=True, return_counts=True)
+    if len(ids) and ids.max() < 1 << 20:
+        counts = np.bincount(ids)
+        present = np.flatnonzero(counts)
+        counts, places = counts[present], np.zeros(len(counts), np.int64)
+        places[present] = np.arange(len(present))
+        number = places[ids]
+    else:
+        present, number, counts = np.unique(ids, return_inverse=True, return_counts=True)
     order = np.argsort(-counts, kind="stable")
     rank = np.empty(len(order), "<u4")
     rank[order] = np.arange(len(order))
@@ -72,44 +78,101 @@ def unpack(id_table: bytes, control: bytes, data: bytes, n_tokens: int) -> np.nd
 
 
 class Encoder:
-    """Encodes texts with a tokenizer and remembers what frequent pieces give.
+    """Encodes texts with a tokenizer and remembers what pieces of them give.
 
     A byte-level tokenizer splits a text at every single blank between two
     other characters before it looks for tokens, so the pieces between such
-    blanks can be encoded one by one, each distinct piece once. Texts for any
-    other tokenizer are encoded whole.
+    blanks can be encoded one by one, each distinct piece once. Pieces are
+    found, looked up and put together as arrays. A piece that is a word with or
+    without a mark after it, as most are, goes straight to the tokenizer's
+    model. Texts with other white space, and all texts for tokenizers of other
+    kinds, are encoded whole.
     """
 
-    _PIECES = re.compile(r"(?<=\S) (?=\S)")
     _UNEVEN = re.compile(r"\s\s|\A\s|\s\Z")
+    _WORD = re.compile(r"( [A-Za-zÀ-ÖØ-öø-ÿ]+)([.,]?)")
+    _FIRST = np.uint64(0x8000000080000001)
 
-    def __init__(self, definition: str, most_pieces: int = 500_000):
+    def __init__(self, definition: str, most_pieces: int = 1_500_000):
         rules = json.loads(definition)
         before = rules.get("pre_tokenizer") or {}
         self.by_piece = (before.get("type") == "ByteLevel" and not before.get("add_prefix_space")
                          and before.get("use_regex", True) and not rules.get("normalizer")
-                         and not any(" " in x["content"] or x["lstrip"] or x["rstrip"] for x in rules["added_tokens"]))
+                         and not any(re.search(r"\s|\A\w+\Z", x["content"]) or x["lstrip"] or x["rstrip"]
+                                     for x in rules["added_tokens"]))
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.encode_special_tokens = True
+        self.model = self.tokenizer.model
         self.most_pieces = most_pieces
-        self.known: dict[str, bytes] = {}
-
-    def _encoded(self, texts: list[str]) -> list[bytes]:
-        return [array("I", x.ids).tobytes() for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """The ids of each text as 32-bit integers."""
-        if not self.by_piece:
-            return self._encoded(texts)
-        split = [self._PIECES.split(t) if self._UNEVEN.search(t) else t.split(" ") for t in texts]
-        firsts = self._encoded([pieces[0] for pieces in split])
-        if len(self.known) > self.most_pieces:
-            self.known.clear()
-        new = list(set().union(*split).difference(self.known))
-        for at in range(0, len(new), 10_000):
-            some = new[at:at + 10_000]
-            self.known.update(zip(some, self._encoded([" " + piece for piece in some])))
-        return [first + b"".join(map(self.known.__getitem__, pieces[1:])) for first, pieces in zip(firsts, split)]
+        # Byte-level models write bytes that can't be printed as characters from 256 on.
+        printed = [*range(33, 127), *range(161, 173), *range(174, 256)]
+        self.characters = {byte: 256 + i for i, byte in enumerate(sorted(set(range(256)).difference(printed)))}
+        self._forget()
+
+    def _forget(self) -> None:
+        """Known pieces: sorted hashes, and where the ids of each end and how many they are."""
+        self.hashes, self.ends, self.sizes = np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64)
+        self.ids, self.used = np.zeros(1 << 16, "<u4"), 0
+
+    def _encoded(self, texts: list[str]) -> list[list[int]]:
+        return [x.ids for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def _ids_of(self, pieces: list[str]) -> list[list[int]]:
+        found, others = {}, []
+        for piece in pieces:
+            if word := self._WORD.fullmatch(piece):
+                tokens = self.model.tokenize(word[1].encode().decode("latin-1").translate(self.characters))
+                found[piece] = [t.id for t in tokens + (self.model.tokenize(word[2]) if word[2] else [])]
+            else:
+                others.append(piece)
+        found.update(zip(others, self._encoded(others)))
+        return [found[piece] for piece in pieces]
+
+    def _learn(self, hashes: np.ndarray, pieces: list[str]) -> None:
+        ids = self._ids_of(pieces)
+        sizes = np.fromiter(map(len, ids), np.int64, len(ids))
+        total = self.used + int(sizes.sum())
+        if total > len(self.ids):
+            self.ids = np.concatenate([self.ids[:self.used], np.zeros(total + total // 4 - self.used, "<u4")])
+        self.ids[self.used:total] = np.fromiter((i for x in ids for i in x), "<u4", total - self.used)
+        self.hashes = np.concatenate([self.hashes, hashes])
+        order = np.argsort(self.hashes, kind="stable")
+        self.hashes = self.hashes[order]
+        self.ends = np.concatenate([self.ends, self.used + np.cumsum(sizes)])[order]
+        self.sizes = np.concatenate([self.sizes, sizes])[order]
+        self.used = total
+
+    def encode(self, texts: pa.Array) -> list[np.ndarray]:
+        """The ids of each text."""
+        strings = texts.to_pylist()
+        whole = [i for i, text in enumerate(strings) if not text or not self.by_piece or self._UNEVEN.search(text)]
+        out: list[np.ndarray] = [np.zeros(0, "<u4")] * len(strings)
+        for i, ids in zip(whole, self._encoded([strings[i] or "" for i in whole])):
+            out[i] = np.array(ids, "<u4")
+        even = np.setdiff1d(np.arange(len(strings)), whole)
+        if not len(even):
+            return out
+        texts = texts.take(pa.array(even))
+        pieces = hash_words(texts, np.arange(256) != 32, lower=False)
+        data, offsets = text_bytes(texts)
+        stops = np.concatenate([pieces.starts[1:] - 1, [len(data)]])
+        stops[pieces.offsets[1:] - 1] = offsets[1:]
+        pieces.hashes[pieces.offsets[:-1]] ^= self._FIRST
+        distinct, where, number = np.unique(pieces.hashes, return_index=True, return_inverse=True)
+        if len(self.hashes) > self.most_pieces:
+            self._forget()
+        new = ~np.isin(distinct, self.hashes, assume_unique=True)
+        first = np.isin(where[new], pieces.offsets[:-1])
+        raw = data.tobytes()
+        self._learn(distinct[new], [("" if at_start else " ") + raw[a:b].decode() for at_start, a, b in
+                                    zip(first, pieces.starts[where[new]], stops[where[new]])])
+        known = np.searchsorted(self.hashes, distinct)
+        sizes = self.sizes[known][number]
+        ends = np.cumsum(sizes)
+        ids = self.ids[np.repeat(self.ends[known][number] - ends, sizes) + np.arange(ends[-1])]
+        for i, part in zip(even, np.split(ids, ends[pieces.offsets[1:-1] - 1])):
+            out[i] = part
+        return out
 
 
 #: Encoders of this worker process, so that later tasks find known pieces.
@@ -133,7 +196,7 @@ def token_blocks(docs: DataFrame, tokenizer: str, *, end_id: int = 0, order: lis
     # The text's hash spreads rows that repeat a key over several partitions.
     ordered = (ordered.withColumn("tie", F.xxhash64("text")).repartitionByRange(*names, "tie")
                .sortWithinPartitions(*names, "tie").select("doc_id", "text"))
-    end = array("I", [end_id]).tobytes()
+    end = np.array([end_id], "<u4")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         definition = sent.value
@@ -142,9 +205,9 @@ def token_blocks(docs: DataFrame, tokenizer: str, *, end_id: int = 0, order: lis
         encoder = _ENCODERS[definition]
         before = 0
         for number, batch in enumerate(slices(batches)):
-            encoded = encoder.encode(batch.column("text").to_pylist())
-            ids = np.frombuffer(end.join(encoded) + end, "<u4")
-            lengths = [len(x) // 4 + 1 for x in encoded]
+            encoded = encoder.encode(batch.column("text"))
+            ids = np.concatenate([part for x in encoded for part in (x, end)])
+            lengths = [len(x) + 1 for x in encoded]
             row = {"part": TaskContext.get().partitionId(), "block": number, "first_token": before, "n_tokens": len(ids),
                    "doc_ids": batch.column("doc_id").to_pylist(), "lengths": lengths}
             row |= dict(zip(("id_table", "control", "data"), pack(ids)))

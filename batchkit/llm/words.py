@@ -2,7 +2,8 @@
 
 Text operators compare words, not strings: a word's hash takes eight bytes,
 and numpy can slice, sort and compare whole batches of them. ASCII letters are
-lower-cased first; every other byte of the UTF-8 text counts as it stands.
+lower-cased first unless asked otherwise; every other byte of the UTF-8 text
+counts as it stands.
 
 A word's hash is a polynomial over its bytes modulo 2^64, finished by a mixing
 step. It depends on the word alone, so it is the same in every task, session
@@ -49,7 +50,8 @@ def _powers(base: int) -> np.ndarray:
 
 _POWERS = _powers(_BASE)
 _INVERSES = _powers(pow(_BASE, -1, 1 << 64))
-_BYTE_VALUES = mix(_LOWERED.astype(np.uint64) + np.uint64(1))
+_BYTE_VALUES = mix(_EVERY_BYTE.astype(np.uint64) + np.uint64(1))
+_LOWERED_VALUES = _BYTE_VALUES[_LOWERED]
 
 
 @dataclass(frozen=True)
@@ -58,6 +60,7 @@ class Words:
 
     hashes: np.ndarray
     offsets: np.ndarray
+    starts: np.ndarray | None = None  #: where each word begins in the bytes of all texts
 
     @property
     def counts(self) -> np.ndarray:
@@ -81,9 +84,10 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data, offsets - offsets[0]
 
 
-def hash_words(texts: pa.Array, word_bytes: np.ndarray = UNSPACED) -> Words:
+def hash_words(texts: pa.Array, word_bytes: np.ndarray = UNSPACED, *, lower: bool = True) -> Words:
     """Hash every word of every text; runs of ``word_bytes`` are words."""
     data, offsets = text_bytes(texts)
+    values = _LOWERED_VALUES if lower else _BYTE_VALUES
     hashes, starts = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
     open_length = 0  # bytes so far of a word that goes on in the next window
     for at in range(0, len(data), _WINDOW):
@@ -97,7 +101,7 @@ def hash_words(texts: pa.Array, word_bytes: np.ndarray = UNSPACED) -> Words:
         first = np.flatnonzero(inside[1:-1] & (~inside[:-2] | cut[:-1]))
         last = np.flatnonzero(inside[1:-1] & (~inside[2:] | cut[1:])) + 1
         sums = np.zeros(size + 1, np.uint64)
-        np.cumsum(_BYTE_VALUES[window] * _POWERS[:size], out=sums[1:])
+        np.cumsum(values[window] * _POWERS[:size], out=sums[1:])
         found = (sums[last] - sums[first]) * _INVERSES[first]
         if open_length and len(first) and first[0] == 0 and not cut[0]:
             shift = pow(_BASE, open_length, 1 << 64)
@@ -111,7 +115,8 @@ def hash_words(texts: pa.Array, word_bytes: np.ndarray = UNSPACED) -> Words:
         if len(found):
             hashes.append(found)
             starts.append(first + at)
-    return Words(mix(np.concatenate(hashes)), np.searchsorted(np.concatenate(starts), offsets))
+    begun = np.concatenate(starts)
+    return Words(mix(np.concatenate(hashes)), np.searchsorted(begun, offsets), begun)
 
 
 def slices(batches: Iterator[pa.RecordBatch], text: str = "text",

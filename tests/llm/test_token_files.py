@@ -3,6 +3,7 @@ from __future__ import annotations
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings, strategies as st
 from pyspark.sql import functions as F
@@ -39,7 +40,7 @@ def test_encoding_by_pieces_equals_encoding_whole(encoder, texts):
     texts = texts + ["a <|endoftext|>b", "it's  fine \n ok "]
     whole.encode_special_tokens = True
     assert encoder.by_piece
-    assert [np.frombuffer(x, "<u4").tolist() for x in encoder.encode(texts)] == [
+    assert [x.tolist() for x in encoder.encode(pa.array(texts))] == [
         whole.encode(t, add_special_tokens=False).ids for t in texts]
 
 
