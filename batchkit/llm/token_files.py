@@ -252,6 +252,14 @@ def read_token_blocks(blocks: DataFrame) -> DataFrame:
     return docs.join(parts, "part").select("doc_id", (F.col("start") + F.col("before")).alias("start"), "n_tokens", "token_ids")
 
 
+def file_order(docs: DataFrame) -> list[Column | str]:
+    """Keys that keep the order in which a Parquet folder was written; ``doc_id`` for other tables."""
+    if not docs.inputFiles():
+        return ["doc_id"]
+    part = F.regexp_extract("_metadata.file_name", r"part-(\d+)", 1)
+    return [F.coalesce(part.try_cast("int"), F.lit(0)), F.col("_metadata.file_name"), F.col("_metadata.row_index")]
+
+
 def default_tokenizer() -> str:
     """The byte-level tokenizer in the folder that TOKENIZER_DIR names."""
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
