@@ -45,6 +45,10 @@ BLOCK_SCHEMA = ("part int, block long, first_token long, n_tokens long, doc_ids
 #: For each control byte, how many bytes its four ranks take.
 _SIZES = (np.arange(256)[:, None] >> np.array([0, 2, 4, 6]) & 3).astype(np.uint8) + np.uint8(1)
 _PLACES = np.arange(4, dtype=np.uint8)
+#: 1 for white space of one byte, 2 for first bytes of any other white space.
+_BLANKS = np.zeros(256, np.uint8)
+_BLANKS[[*range(9, 14), *range(28, 33)]] = 1
+_BLANKS[[0xC2, 0xE1, 0xE2, 0xE3]] = 2
 
 
 def pack(ids: np.ndarray) -> tuple[bytes, bytes, bytes]:
@@ -84,16 +88,16 @@ class Encoder:
     other characters before it looks for tokens, so the pieces between such
     blanks can be encoded one by one, each distinct piece once. Pieces are
     found, looked up and put together as arrays. A piece that is a word with or
-    without a mark after it, as most are, goes straight to the tokenizer's
-    model. Texts with other white space, and all texts for tokenizers of other
+    without a mark after it, as most are, or two of them around a line's end,
+    goes straight to the tokenizer's model. Texts with other white space, and all texts for tokenizers of other
     kinds, are encoded whole.
     """
 
     _UNEVEN = re.compile(r"\s\s|\A\s|\s\Z")
-    _WORD = re.compile(r"( [A-Za-zÀ-ÖØ-öø-ÿ]+)([.,]?)")
+    _WORD = re.compile(r"( [A-Za-zÀ-ÖØ-öø-ÿ]+)([.,]?)(?:(\n)([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,]?))?")
     _FIRST = np.uint64(0x8000000080000001)
 
-    def __init__(self, definition: str, most_pieces: int = 1_500_000):
+    def __init__(self, definition: str, most_pieces: int = 800_000):
         rules = json.loads(definition)
         before = rules.get("pre_tokenizer") or {}
         self.by_piece = (before.get("type") == "ByteLevel" and not before.get("add_prefix_space")
@@ -121,8 +125,8 @@ class Encoder:
         found, others = {}, []
         for piece in pieces:
             if word := self._WORD.fullmatch(piece):
-                tokens = self.model.tokenize(word[1].encode().decode("latin-1").translate(self.characters))
-                found[piece] = [t.id for t in tokens + (self.model.tokenize(word[2]) if word[2] else [])]
+                found[piece] = [t.id for part in word.groups() if part for t in self.model.tokenize(
+                    part.encode().decode("latin-1").translate(self.characters) if part[0] < "A" or not part.isascii() else part)]
             else:
                 others.append(piece)
         found.update(zip(others, self._encoded(others)))
@@ -142,14 +146,26 @@ class Encoder:
         self.sizes = np.concatenate([self.sizes, sizes])[order]
         self.used = total
 
+    def _may_be_uneven(self, texts: pa.Array) -> np.ndarray:
+        """False only for texts without white space at the ends, next to other, or outside ASCII."""
+        data, offsets = text_bytes(texts)
+        kind = _BLANKS[data]
+        doubtful = kind > 1
+        doubtful[1:] |= (kind[1:] & kind[:-1] & 1).astype(bool)
+        sizes = np.diff(offsets)
+        marked = np.diff(np.concatenate([[0], np.cumsum(doubtful)])[offsets]) > 0
+        filled = np.flatnonzero(sizes)
+        marked[filled] |= (kind[offsets[filled]] | kind[offsets[filled + 1] - 1]) > 0
+        return marked | (sizes == 0) | (not self.by_piece)
+
     def encode(self, texts: pa.Array) -> list[np.ndarray]:
         """The ids of each text."""
-        strings = texts.to_pylist()
-        whole = [i for i, text in enumerate(strings) if not text or not self.by_piece or self._UNEVEN.search(text)]
-        out: list[np.ndarray] = [np.zeros(0, "<u4")] * len(strings)
-        for i, ids in zip(whole, self._encoded([strings[i] or "" for i in whole])):
+        whole = [i for i in np.flatnonzero(self._may_be_uneven(texts)) if not self.by_piece
+                 or not texts[i].as_py() or self._UNEVEN.search(texts[i].as_py())]
+        out: list[np.ndarray] = [np.zeros(0, "<u4")] * len(texts)
+        for i, ids in zip(whole, self._encoded([texts[i].as_py() or "" for i in whole])):
             out[i] = np.array(ids, "<u4")
-        even = np.setdiff1d(np.arange(len(strings)), whole)
+        even = np.setdiff1d(np.arange(len(texts)), whole)
         if not len(even):
             return out
         texts = texts.take(pa.array(even))
@@ -205,7 +221,7 @@ def token_blocks(docs: DataFrame, tokenizer: str, *, end_id: int = 0, order: lis
         encoder = _ENCODERS[definition]
         before = 0
         for number, batch in enumerate(slices(batches)):
-            encoded = encoder.encode(batch.column("text"))
+            encoded = [ids for part in slices(iter([batch]), max_bytes=1 << 21) for ids in encoder.encode(part.column("text"))]
             ids = np.concatenate([part for x in encoded for part in (x, end)])
             lengths = [len(x) + 1 for x in encoded]
             row = {"part": TaskContext.get().partitionId(), "block": number, "first_token": before, "n_tokens": len(ids),
