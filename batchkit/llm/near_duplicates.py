@@ -37,6 +37,8 @@ from batchkit.tables import read_table
 CHUNKS = 10
 CHUNK_PLACES = 6
 SIGNATURE_BITS = 16
+#: Leaders of a group of near copies in one round of comparisons.
+_LEADERS = 4
 
 
 def shingle_hashes(words: Words, length: int) -> tuple[np.ndarray, np.ndarray]:
@@ -163,7 +165,7 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
             .where(F.col("common") * 100 >= (F.col("total") - F.col("common")) * percent).select("a", "b"))
 
 
-def near_duplicates(docs: DataFrame, *, shingle: int = 5, percent: int = 80, leader_rounds: int = 2) -> DataFrame:
+def near_duplicates(docs: DataFrame, *, shingle: int = 5, percent: int = 80, leader_rounds: int = 4) -> DataFrame:
     """Link documents whose shingle sets have a Jaccard similarity of ``percent`` or more.
 
     ``docs`` needs ``doc_id`` and ``text``; other columns are ignored. Returns
@@ -190,7 +192,7 @@ def near_duplicates(docs: DataFrame, *, shingle: int = 5, percent: int = 80, lea
 
     links, components = None, None
     for step in range(leader_rounds + 1):
-        pairs = _untested(members, components, "all" if step == leader_rounds else "low" if step % 2 == 0 else "high")
+        pairs = _untested(members, components, step if step < leader_rounds else None)
         fitting = (pairs.join(sizes.toDF("a", "size_a"), "a").join(sizes.toDF("b", "size_b"), "b")
                    .where(F.least("size_a", "size_b") * 100 >= F.greatest("size_a", "size_b") * percent).select("a", "b"))
         found = written(_confirmed(fitting, sets, percent), "links")
@@ -211,27 +213,27 @@ def near_duplicates(docs: DataFrame, *, shingle: int = 5, percent: int = 80, lea
         F.coalesce(component == F.col("doc_id"), F.lit(True)).alias("kept"))
 
 
-def _untested(members: DataFrame, components: DataFrame | None, leaders: str) -> DataFrame:
+def _untested(members: DataFrame, components: DataFrame | None, step: int | None) -> DataFrame:
     """Pairs ``(a, b)`` of classes that share a bucket and aren't connected yet.
 
-    ``low`` and ``high`` pair each bucket's member in its lowest or highest
-    component with the rest; ``all`` gives every pair.
+    Each ``step`` draws other leaders, a few for a whole group however many
+    buckets it shares, and pairs them with the rest; None gives every pair.
     """
     if components is None:
         members = members.withColumn("component", F.col("class"))
     else:
         members = members.join(components.withColumnRenamed("node", "class"), "class", "left").withColumn(
             "component", F.coalesce("component", "class"))
-    member = F.struct("component", "class")
-    ends = members.groupBy("key").agg(F.min(member).alias("low"), F.max(member).alias("high")).where(
-        "low.component < high.component")
-    if leaders == "all":
-        rest = members.join(ends, "key").where("component <> low.component").select(
+    draw = F.xxhash64(F.pmod("key", F.lit(_LEADERS)), F.lit(step or 0), "class")
+    ends = members.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"),
+                                      F.min(F.struct(draw.alias("draw"), "component", "class")).alias("leader")).where("low < high")
+    if step is None:
+        rest = members.join(ends, "key").where("component <> leader.component").select(
             "key", F.col("class").alias("a"), F.col("component").alias("of_a"))
         pairs = rest.join(members, "key").where("component <> of_a").select("a", F.col("class").alias("b"))
     else:
-        pairs = members.join(ends.select("key", F.col(leaders).alias("leader")), "key").where(
-            "component <> leader.component").select(F.col("leader.class").alias("a"), F.col("class").alias("b"))
+        pairs = members.join(ends, "key").where("component <> leader.component").select(
+            F.col("leader.class").alias("a"), F.col("class").alias("b"))
     return pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
