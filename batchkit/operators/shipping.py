@@ -11,10 +11,10 @@ For typed columns the date tests compare the column itself with a literal, so
 Parquet scans receive them as pushed filters; text is parsed strictly.
 
 Revenue is summed exactly: each term ``extendedprice * (1 - discount)`` is
-taken on the values as two-decimal numbers, in whole units of 1/10,000
-(cents of price times cents of ``1 - discount``) so the per-row arithmetic
-stays in 64-bit integers, and each group's sum is converted to double once,
-so results do not depend on the order rows arrive in.
+taken on the values as two-decimal numbers and summed as decimals, and each
+group's sum is converted to double once, so results do not depend on the order
+rows arrive in. An amount that can't be represented ends the job; only terms
+with a null price or discount are left out.
 Counting every line item ``copies`` times multiplies each exact sum by
 ``copies``; the copies are therefore never materialised before a shuffle.
 """
@@ -98,29 +98,25 @@ def discounted_price(price: Column, discount: Column) -> Column:
     return price * (F.lit(1.0) - discount)
 
 
-# Largest magnitude accepted as a money amount (that of decimal(15,2)).
-_MAX_AMOUNT = 1e13
+def money(value: Column) -> Column:
+    """A number as an exact two-decimal amount, rounded half away from zero.
 
-
-def cents(value: Column) -> Column:
-    """A double as whole cents, rounded half away from zero; null beyond decimal(15,2)."""
-    scaled = F.signum(value) * F.floor(F.abs(value) * F.lit(100.0) + F.lit(0.5))
-    return F.when(F.abs(value) < F.lit(_MAX_AMOUNT), scaled.cast("bigint"))
+    Null stays null; a value that no such amount can hold (NaN, infinity or
+    one of more than 20 digits before the point) ends the job.
+    """
+    amount = value.try_cast("decimal(22,2)")
+    failed = F.raise_error(F.concat(F.lit("not an amount of money: "), value.cast("string"))).cast("decimal(22,2)")
+    return F.when(value.isNotNull() & amount.isNull(), failed).otherwise(amount)
 
 
 def exact_discounted_price(price: Column, discount: Column) -> Column:
-    """``price * (1 - discount)`` exactly, in units of 1/10,000, as a 64-bit integer.
-
-    Both values are taken as two-decimal numbers; null if either is null
-    or the product does not fit.
-    """
-    return F.try_multiply(cents(price), F.lit(100) - cents(discount))
+    """``price * (1 - discount)`` exactly, with four decimals; null if either is null."""
+    return money(price) * (F.lit(1).cast("decimal(3,2)") - money(discount))
 
 
-def units_to_amount(units: Column, copies: int = 1) -> Column:
-    """An exact sum in 1/10,000 units, times ``copies``, as ``decimal(38,4)``."""
-    scaled = units.cast("decimal(38,0)") * F.lit(copies)
-    return (scaled / F.lit(10000)).cast("decimal(38,4)")
+def amount_of_copies(amount: Column, copies: int = 1) -> Column:
+    """An exact sum times ``copies``, as ``decimal(38,4)``."""
+    return (amount * F.lit(copies)).cast("decimal(38,4)")
 
 
 def _prepare(customers: DataFrame, orders: DataFrame, lineitems: DataFrame, *,
@@ -201,7 +197,7 @@ def revenue_by_order(customers: DataFrame, orders: DataFrame, lineitems: DataFra
         .alias("order_revenue"))
     joined = co.join(per_order, co["o_orderkey"] == per_order["l_orderkey"], "inner")
     grouped = joined.groupBy("l_orderkey", "o_orderdate", "o_shippriority").agg(
-        units_to_amount(F.sum("order_revenue"), max(copies, 0)).alias("revenue_exact"))
+        amount_of_copies(F.sum("order_revenue"), max(copies, 0)).alias("revenue_exact"))
     cols = [F.col("l_orderkey"), F.col("revenue_exact").cast("double").alias("revenue"),
             F.col("o_orderdate"), F.col("o_shippriority")]
     if keep_exact:

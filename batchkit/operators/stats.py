@@ -8,25 +8,10 @@ from pyspark.sql import functions as F
 from batchkit.functions.draws import exponential
 
 
-def summary_stats(df: DataFrame, col: str, exact_scale: int = 6) -> DataFrame:
-    """One row: ``n`` non-null values, their ``mean`` and ``total``.
-
-    The total is summed as a decimal with ``exact_scale`` places and then
-    converted, so it does not depend on the order partial sums are merged.
-    When a value is NaN or infinite, or too large for the decimal, the total
-    is the plain double sum instead, so every counted value takes part (and
-    NaN or infinity carries through as in floating-point arithmetic).
-    """
+def summary_stats(df: DataFrame, col: str) -> DataFrame:
+    """One row: ``n`` non-null values, their ``mean`` and ``total`` in double precision."""
     value = F.col(col).cast("double")
-    as_decimal = value.try_cast(f"decimal(38,{exact_scale})")
-    stats = df.agg(F.count(col).alias("n"), F.sum(as_decimal).alias("total_exact"),
-                   F.count(F.when(value.isNotNull() & as_decimal.isNull(), 1)).alias("inexact"),
-                   F.sum(value).alias("total_double"))
-    total = F.when(F.col("inexact") > 0, F.col("total_double")).otherwise(
-        F.col("total_exact").cast("double"))
-    return stats.select(F.col("n").cast("bigint"),
-                        F.when(F.col("n") > 0, total / F.col("n")).alias("mean"),
-                        total.alias("total"))
+    return df.agg(F.count(value).cast("bigint").alias("n"), F.avg(value).alias("mean"), F.sum(value).alias("total"))
 
 
 def add_exponential_column(df: DataFrame, key_col: str, mean: float = 1.0, seed: int = 2,

@@ -7,6 +7,8 @@ scale is the table's row count over its TPC-H base count.
 
 from __future__ import annotations
 
+from fractions import Fraction
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,69 +17,83 @@ from batchkit.sinks import text as sinks
 from batchkit.sources import tpch_gen as gen
 from batchkit.tables import table_rows
 
-DEFAULT_SLICES = 8
+#: Generated orders (each with its line items) that one task makes.
+ORDERS_PER_SLICE = 500_000
 
 # Base rows per unit of scale of each table a scale can be read from.
-_SCALE_BASE = {"supplier": 10_000, "customer": 150_000, "part": 200_000,
-               "partsupp_rows": 800_000, "orders": 1_500_000, "lineitem": 6_000_000}
+_SCALE_BASE = gen.BASE_ROWS | {"partsupp_rows": 800_000, "lineitem": 6_000_000}
+
 
+def scale_of(spark: SparkSession, tables_dir: str, table: str) -> Fraction:
+    """Scale factor implied by a table's row count, exactly."""
+    return Fraction(table_rows(spark, tables_dir, table), _SCALE_BASE[table])
 
-def scale_of(spark: SparkSession, tables_dir: str, table: str) -> float:
-    """Scale factor implied by a table's row count."""
-    return table_rows(spark, tables_dir, table) / _SCALE_BASE[table]
 
+def slices_for(scale: float | Fraction) -> int:
+    """How many tasks generate a table at this scale: eight, or more as the data grows."""
+    return max(8, -(-gen.rows_at_scale("orders", scale) // ORDERS_PER_SLICE))
 
-def gen_region(spark: SparkSession, tables_dir: str, slices: int = DEFAULT_SLICES) -> DataFrame:
+
+def gen_region(spark: SparkSession, tables_dir: str, slices: int | None = None) -> DataFrame:
     """The five regions, once each at any scale and slice count."""
-    return gen.generate(spark, "region", scale_of(spark, tables_dir, "orders"), slices)
+    scale = scale_of(spark, tables_dir, "orders")
+    return gen.generate(spark, "region", scale, slices or slices_for(scale))
 
 
-def gen_nation(spark: SparkSession, tables_dir: str, slices: int = DEFAULT_SLICES) -> DataFrame:
+def gen_nation(spark: SparkSession, tables_dir: str, slices: int | None = None) -> DataFrame:
     """The 25 nations, once each at any scale."""
-    return gen.generate(spark, "nation", scale_of(spark, tables_dir, "orders"), slices)
+    scale = scale_of(spark, tables_dir, "orders")
+    return gen.generate(spark, "nation", scale, slices or slices_for(scale))
 
 
-def gen_supplier(spark: SparkSession, tables_dir: str, slices: int = DEFAULT_SLICES) -> DataFrame:
+def gen_supplier(spark: SparkSession, tables_dir: str, slices: int | None = None) -> DataFrame:
     """Suppliers at the scale of the ``supplier`` table."""
-    return gen.supplier(spark, scale_of(spark, tables_dir, "supplier"), slices)
+    scale = scale_of(spark, tables_dir, "supplier")
+    return gen.supplier(spark, scale, slices or slices_for(scale))
 
 
-def gen_customer(spark: SparkSession, tables_dir: str, slices: int = DEFAULT_SLICES) -> DataFrame:
+def gen_customer(spark: SparkSession, tables_dir: str, slices: int | None = None) -> DataFrame:
     """Customers at the scale of the ``customer`` table."""
-    return gen.customer(spark, scale_of(spark, tables_dir, "customer"), slices)
+    scale = scale_of(spark, tables_dir, "customer")
+    return gen.customer(spark, scale, slices or slices_for(scale))
 
 
-def gen_part(spark: SparkSession, tables_dir: str, slices: int = DEFAULT_SLICES) -> DataFrame:
+def gen_part(spark: SparkSession, tables_dir: str, slices: int | None = None) -> DataFrame:
     """Parts at the scale of the ``part`` table."""
-    return gen.part(spark, scale_of(spark, tables_dir, "part"), slices)
+    scale = scale_of(spark, tables_dir, "part")
+    return gen.part(spark, scale, slices or slices_for(scale))
 
 
-def gen_partsupp(spark: SparkSession, tables_dir: str, slices: int = DEFAULT_SLICES) -> DataFrame:
+def gen_partsupp(spark: SparkSession, tables_dir: str, slices: int | None = None) -> DataFrame:
     """Part-supplier rows at the scale of the ``partsupp_rows`` table."""
-    return gen.partsupp(spark, scale_of(spark, tables_dir, "partsupp_rows"), slices)
+    scale = scale_of(spark, tables_dir, "partsupp_rows")
+    return gen.partsupp(spark, scale, slices or slices_for(scale))
 
 
-def gen_orders(spark: SparkSession, tables_dir: str, slices: int = DEFAULT_SLICES) -> DataFrame:
+def gen_orders(spark: SparkSession, tables_dir: str, slices: int | None = None) -> DataFrame:
     """Orders at the scale of the ``orders`` table."""
-    return gen.orders(spark, scale_of(spark, tables_dir, "orders"), slices)
+    scale = scale_of(spark, tables_dir, "orders")
+    return gen.orders(spark, scale, slices or slices_for(scale))
 
 
-def gen_lineitem(spark: SparkSession, tables_dir: str, slices: int = DEFAULT_SLICES) -> DataFrame:
+def gen_lineitem(spark: SparkSession, tables_dir: str, slices: int | None = None) -> DataFrame:
     """Line items of the orders generated at the scale of the ``orders`` table."""
-    return gen.lineitem(spark, scale_of(spark, tables_dir, "orders"), slices)
+    scale = scale_of(spark, tables_dir, "orders")
+    return gen.lineitem(spark, scale, slices or slices_for(scale))
 
 
 def gen_partitioned(spark: SparkSession, tables_dir: str, slices: int = 4,
-                    parallelism: int = DEFAULT_SLICES) -> DataFrame:
+                    parallelism: int = 8) -> DataFrame:
     """Line items in ``slices`` tagged slices at the scale of the ``lineitem`` table."""
     return gen.generate_partitioned(spark, "lineitem", scale_of(spark, tables_dir, "lineitem"),
                                     slices, parallelism)
 
 
 def gen_comment_text(spark: SparkSession, tables_dir: str,
-                     slices: int = DEFAULT_SLICES) -> DataFrame:
+                     slices: int | None = None) -> DataFrame:
     """The free-text comments of generated parts, customers, orders and line items."""
     scale = scale_of(spark, tables_dir, "orders")
+    slices = slices or slices_for(scale)
     parts = gen.part(spark, scale, slices).select(
         F.lit("part").alias("table_name"), F.col("p_partkey").cast("string").alias("row_key"),
         F.col("p_comment").alias("comment"))
@@ -118,8 +134,8 @@ def run_generate_tpch(spark: SparkSession, scale: float, slices: int, output: st
     return counts.groupBy("table_name").agg(F.count(F.lit(1)).alias("row_count"))
 
 
-def job_generate_tpch(spark: SparkSession, tables_dir: str, output: str | None = None,
-                      slices: int = DEFAULT_SLICES) -> DataFrame:
-    """All eight tables at the scale of the ``orders`` table, written as ``.tbl`` files."""
-    output = output or scratch_dir(spark, "tpch")
-    return run_generate_tpch(spark, scale_of(spark, tables_dir, "orders"), slices, output)
+def job_generate_tpch(spark: SparkSession, tables_dir: str, output: str | None = None, slices: int | None = None,
+                      scale: float | None = None, seed: int = gen.DEFAULT_SEED) -> DataFrame:
+    """All eight tables written as ``.tbl`` files, by default at the scale of the ``orders`` table."""
+    size = scale_of(spark, tables_dir, "orders") if scale is None else scale
+    return run_generate_tpch(spark, size, slices or slices_for(size), output or scratch_dir(spark, "tpch"), seed)

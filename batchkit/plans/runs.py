@@ -91,8 +91,8 @@ FROM s LEFT JOIN s b
 # Reference SQL (DuckDB): count, mean and exact total of event values.
 VALUE_SUMMARY_SQL = """
 SELECT COUNT(value) AS n,
-       CAST(SUM(CAST(value AS DECIMAL(38,6))) AS DOUBLE) / NULLIF(COUNT(value), 0) AS mean,
-       CAST(SUM(CAST(value AS DECIMAL(38,6))) AS DOUBLE) AS total
+       AVG(value) AS mean,
+       SUM(value) AS total
 FROM events
 """
 

@@ -62,9 +62,13 @@ def per_input_root(prefix: str, run_id: str | None = None) -> str:
 
 def write_per_input(df: DataFrame, input_col: str, line: Column | str, root: str,
                     mode: str = "overwrite") -> None:
-    """Write each input's lines under its own sub-folder ``<input_col>=<value>`` of ``root``."""
+    """Write each input's lines under its own sub-folder ``<input_col>=<value>`` of ``root``.
+
+    Lines are gathered by input first, and large inputs split again, so the
+    number of files follows the size of the data.
+    """
     col = F.col(line) if isinstance(line, str) else line
-    (df.select(col.alias("value"), F.col(input_col))
+    (df.select(col.alias("value"), F.col(input_col)).hint("rebalance", input_col)
      .write.mode(mode).partitionBy(input_col).option("lineSep", "\n").text(root))
 
 

@@ -171,8 +171,8 @@ def _rows_where(classified: DataFrame, columns: list[str], valid: bool) -> DataF
     """
     fields = list(dict.fromkeys([*columns, "reason"]))
     row = F.struct(*[F.col(c) for c in fields])
-    keep = (lambda r: r["reason"].isNull()) if valid else (lambda r: r["reason"].isNotNull())
-    return classified.select(F.inline(F.filter(F.array(row), keep))).select(*columns)
+    keep = F.col("reason").isNull() if valid else F.col("reason").isNotNull()
+    return classified.select(F.inline(F.when(keep, F.array(row)))).select(*columns)
 
 
 def scan_lines(lines: DataFrame, layout: Layout, *, value_col: str = "value",

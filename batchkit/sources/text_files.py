@@ -7,7 +7,7 @@ separate input, numbered by its list position, even when a path repeats.
 
 from __future__ import annotations
 
-import re
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,11 +15,6 @@ from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
 from batchkit.functions.text import drop_trailing_cr
 
-# ``scheme:///path`` and ``scheme:/path`` name the same file (empty authority);
-# listings and scans use either form, so both sides are brought to the short one.
-_EMPTY_AUTHORITY = "^([A-Za-z][A-Za-z0-9+.-]*):///"
-
-
 def split_paths(paths: str | list[str]) -> list[str]:
     """A comma-separated path list (or a list) as a list, empty entries dropped."""
     if isinstance(paths, str):
@@ -44,39 +39,15 @@ def input_list(spark: SparkSession, paths: str | list[str]) -> DataFrame:
 def read_inputs(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     """Lines of every input: ``input_id``, ``path`` and ``value``.
 
-    Each distinct path is scanned once; a path listed twice is fanned out to
-    both of its list positions by a join with the input list, so its lines
-    appear once per entry. The list comes from the arguments, so the tables
-    broadcast here are as long as the argument list, not the data.
+    An entry is a file, a folder with all its sub-folders, or a glob. Each
+    entry has every line it covers once, whatever the others cover; an entry
+    that is listed several times is read once and its lines given to each of
+    its positions.
     """
-    entries = split_paths(paths)
-    distinct = list(dict.fromkeys(entries))
-    if not distinct:
-        schema = "input_id int, path string, value string"
-        return spark.createDataFrame([], schema)
-    scanned = (spark.read.option("lineSep", "\n").text(distinct)
-               .select(F.regexp_replace(F.col("_metadata.file_path"), _EMPTY_AUTHORITY, "$1:/")
-                       .alias("file_path"),
-                       drop_trailing_cr(F.col("value")).alias("value")))
-    # An entry names a file or a folder of files: a line belongs to every entry
-    # equal to its file's path or to that file's folder. Both are equi-join
-    # keys against the small table of resolved entries.
-    folder = F.regexp_replace(F.col("file_path"), "/[^/]*$", "")
-    keyed = scanned.select(F.explode(F.array_distinct(F.array(F.col("file_path"), folder)))
-                           .alias("prefix"), "value")
-    resolved = spark.createDataFrame(
-        [(p, prefix) for p in distinct for prefix in _prefixes(spark, p)],
-        "path string, prefix string")
-    tagged = keyed.join(F.broadcast(resolved), on="prefix", how="inner")
-    listed = input_list(spark, entries)
-    return (tagged.join(F.broadcast(listed), on="path", how="inner")
-            .select("input_id", "path", "value"))
-
-
-def _prefixes(spark: SparkSession, path: str) -> list[str]:
-    """The file-system forms of an entry (several for a glob), as scans report them."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    statuses = fs.globStatus(hpath) or []
-    return [re.sub(_EMPTY_AUTHORITY, r"\1:/", s.getPath().toUri().toString()) for s in statuses]
+    positions: dict[str, list[int]] = {}
+    for position, path in enumerate(split_paths(paths)):
+        positions.setdefault(path, []).append(position)
+    inputs = [spark.read.option("lineSep", "\n").option("recursiveFileLookup", "true").text(path)
+              .select(F.explode(F.array(*map(F.lit, listed))).alias("input_id"), F.lit(path).alias("path"),
+                      drop_trailing_cr(F.col("value")).alias("value")) for path, listed in positions.items()]
+    return reduce(DataFrame.union, inputs) if inputs else spark.createDataFrame([], "input_id int, path string, value string")

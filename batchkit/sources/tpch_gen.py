@@ -19,7 +19,7 @@ least one; region and nation are fixed.
 from __future__ import annotations
 
 import datetime as dt
-from decimal import Decimal
+from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -107,9 +107,13 @@ ORDER_END = dt.date(1998, 8, 2)
 CURRENT_DATE = "1995-06-17"
 
 
-def rows_at_scale(table: str, scale: float) -> int:
-    """``floor(base rows x scale)``, at least 1, computed exactly in decimal."""
-    return max(1, int(Decimal(BASE_ROWS[table]) * Decimal(repr(scale))))
+def _scaled(base: int, scale: float | Fraction) -> int:
+    return max(1, int(base * Fraction(repr(scale) if isinstance(scale, float) else scale)))
+
+
+def rows_at_scale(table: str, scale: float | Fraction) -> int:
+    """``floor(base rows x scale)``, at least 1, computed exactly."""
+    return _scaled(BASE_ROWS[table], scale)
 
 
 def check_parameters(scale: float, slices: int, parallelism: int | None = None) -> None:
@@ -357,7 +361,7 @@ def orders(spark: SparkSession, scale: float, slices: int = 1,
     status = (F.when(F.forall(lines, lambda x: x["status"] == "F"), F.lit("F"))
               .when(F.forall(lines, lambda x: x["status"] == "O"), F.lit("O"))
               .otherwise(F.lit("P")))
-    clerks = max(1, int(Decimal(1000) * Decimal(repr(scale))))
+    clerks = _scaled(1000, scale)
     return base.select(
         "o_orderkey", "o_custkey", status.alias("o_orderstatus"), total.alias("o_totalprice"),
         "o_orderdate", pick(seed, "o_orderpriority", PRIORITIES, okey).alias("o_orderpriority"),
