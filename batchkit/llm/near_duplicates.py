@@ -13,11 +13,17 @@ of 60 places; most pairs beyond it meet too, and a pair of similarity exactly
 0.8 is missed with a probability of about 2e-5.
 
 Documents with equal sets are one class from the start. In each bucket the
-classes are compared with one leader, and what is then connected needs no
-further comparison; the few classes that remain apart are compared with all
-others of the bucket. So a large group of near copies costs comparisons in
-proportion to its size, and no link between different sets in a bucket is
-lost. Every link is confirmed on the full sets.
+classes are compared with its leader, the class that meets most others: in a
+group of near copies that is one of the least changed. A second leader from
+those still apart connects a second group in the same bucket.
+
+What remains in a large bucket is compared by its differences from the leader.
+Let ``D`` be the shingles in which a set differs from the leader's. If a set
+isn't linked with the leader, any set linked with it has more than about half
+of its own ``D`` in common with it. So the two share one of the rarer half of
+those shingles, and copies that were changed in different places never meet.
+No link between different sets of a bucket is lost, and every link is
+confirmed on the full sets.
 """
 
 from __future__ import annotations
@@ -26,7 +32,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from batchkit.llm.components import connected_components
@@ -37,8 +43,8 @@ from batchkit.tables import read_table
 CHUNKS = 10
 CHUNK_PLACES = 6
 SIGNATURE_BITS = 16
-#: Leaders of a group of near copies in one round of comparisons.
-_LEADERS = 4
+#: Buckets of up to so many classes are compared pair by pair.
+_FEW = 12
 
 
 def shingle_hashes(words: Words, length: int) -> tuple[np.ndarray, np.ndarray]:
@@ -165,7 +171,7 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
             .where(F.col("common") * 100 >= (F.col("total") - F.col("common")) * percent).select("a", "b"))
 
 
-def near_duplicates(docs: DataFrame, *, shingle: int = 5, percent: int = 80, leader_rounds: int = 4) -> DataFrame:
+def near_duplicates(docs: DataFrame, *, shingle: int = 5, percent: int = 80) -> DataFrame:
     """Link documents whose shingle sets have a Jaccard similarity of ``percent`` or more.
 
     ``docs`` needs ``doc_id`` and ``text``; other columns are ignored. Returns
@@ -182,8 +188,10 @@ def near_duplicates(docs: DataFrame, *, shingle: int = 5, percent: int = 80, lea
     classes = linkable.groupBy("class").agg(F.min("doc_id").alias("doc_id"), F.min("n_shingles").alias("n_shingles"),
                                             F.min("signature").alias("signature"))
     buckets = _buckets(classes)
-    shared = buckets.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key")
+    shared = buckets.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
     members = written(buckets.join(shared, "key"), "buckets")
+    met_most = members.groupBy("class").agg(F.sum("n").alias("meets"))
+    members = written(members.join(met_most, "class"), "members")
     met = members.select("class").distinct()
     needed = classes.select("class", "doc_id").join(met, "class").select("doc_id").distinct()
     sets = written(shingle_sets(docs.join(needed, "doc_id", "left_semi"), shingle, keep="sets")
@@ -191,8 +199,9 @@ def near_duplicates(docs: DataFrame, *, shingle: int = 5, percent: int = 80, lea
     sizes = sets.select("class", "n_shingles")
 
     links, components = None, None
-    for step in range(leader_rounds + 1):
-        pairs = _untested(members, components, step if step < leader_rounds else None)
+    for candidates in (_with_leader, _with_second_leader, _with_rest):
+        pairs = candidates(_in_components(members, components), sets, percent)
+        pairs = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
         fitting = (pairs.join(sizes.toDF("a", "size_a"), "a").join(sizes.toDF("b", "size_b"), "b")
                    .where(F.least("size_a", "size_b") * 100 >= F.greatest("size_a", "size_b") * percent).select("a", "b"))
         found = written(_confirmed(fitting, sets, percent), "links")
@@ -213,28 +222,72 @@ def near_duplicates(docs: DataFrame, *, shingle: int = 5, percent: int = 80, lea
         F.coalesce(component == F.col("doc_id"), F.lit(True)).alias("kept"))
 
 
-def _untested(members: DataFrame, components: DataFrame | None, step: int | None) -> DataFrame:
-    """Pairs ``(a, b)`` of classes that share a bucket and aren't connected yet.
+def _in_components(members: DataFrame, components: DataFrame | None) -> DataFrame:
+    """``members`` with the ``component`` of each class, itself where it has no links yet."""
+    if components is None:
+        return members.withColumn("component", F.col("class"))
+    return members.join(components.withColumnRenamed("node", "class"), "class", "left").withColumn(
+        "component", F.coalesce("component", "class"))
+
+
+def _open_buckets(members: DataFrame) -> DataFrame:
+    """``(key, leader, size)`` of the buckets whose classes aren't all connected."""
+    return members.groupBy("key").agg(
+        F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("size"),
+        F.max(F.struct("meets", "class", "component")).alias("leader")).where("low < high").select("key", "leader", "size")
+
+
+def _with_leader(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Each class of a bucket with the leader, unless they are connected."""
+    return members.join(_open_buckets(members), "key").where("component <> leader.component").select(
+        F.col("leader.class").alias("a"), F.col("class").alias("b"))
+
+
+def _with_second_leader(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The classes that aren't connected with the leader, with a leader of their own."""
+    apart = members.join(_open_buckets(members), "key").where("component <> leader.component").drop("leader", "size")
+    return _with_leader(apart, sets, percent)
 
-    Each ``step`` draws other leaders, a few for a whole group however many
-    buckets it shares, and pairs them with the rest; None gives every pair.
+
+def _with_rest(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """All pairs of a bucket that can still be links: every pair of a few classes, else by their differences."""
+    buckets = written(_open_buckets(members), "open-buckets")
+    few = members.join(buckets.where(F.col("size") <= _FEW), "key").select("key", "class", "component", "leader")
+    direct = (few.where("component <> leader.component").select("key", F.col("class").alias("a"), F.col("component").alias("of_a"))
+              .join(few, "key").where("component <> of_a").select("a", F.col("class").alias("b")))
+    many = members.join(buckets.where(F.col("size") > _FEW), "key").select(
+        F.col("leader.class").alias("leader"), "class", "component").distinct()
+    return direct.union(_sharing_differences(many, sets, percent))
+
+
+def _sharing_differences(led: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Pairs ``(a, b)`` of ``led(leader, class, component)`` that differ from their leader alike.
+
+    Holds every link between two classes of a leader that aren't connected yet
+    and of which ``a`` isn't linked with the leader.
+
+    With ``c = (100 - percent) / (100 + percent)``, sets x and y are linked if
+    they differ in at most ``c * (|x| + |y|)`` shingles. If x differs from the
+    leader L in more than ``c * (|x| + |L|)``, a link with y needs more than
+    ``(|D| + c * (|L| - |y|)) / 2`` of the shingles D in which y differs from L
+    to be among those of x. So one of them is within the first ``reach`` of D,
+    in any order that is the same for all; rare ones come first here.
     """
-    if components is None:
-        members = members.withColumn("component", F.col("class"))
-    else:
-        members = members.join(components.withColumnRenamed("node", "class"), "class", "left").withColumn(
-            "component", F.coalesce("component", "class"))
-    draw = F.xxhash64(F.pmod("key", F.lit(_LEADERS)), F.lit(step or 0), "class")
-    ends = members.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"),
-                                      F.min(F.struct(draw.alias("draw"), "component", "class")).alias("leader")).where("low < high")
-    if step is None:
-        rest = members.join(ends, "key").where("component <> leader.component").select(
-            "key", F.col("class").alias("a"), F.col("component").alias("of_a"))
-        pairs = rest.join(members, "key").where("component <> of_a").select("a", F.col("class").alias("b"))
-    else:
-        pairs = members.join(ends, "key").where("component <> leader.component").select(
-            F.col("leader.class").alias("a"), F.col("class").alias("b"))
-    return pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+    of_leader = sets.select(F.col("class").alias("leader"), F.col("shingles").alias("of_leader"))
+    compared = led.join(of_leader, "leader").join(sets.select("class", "shingles"), "class").select(
+        "leader", "class", "component", F.size("of_leader").alias("m"), F.size("shingles").alias("n"),
+        F.concat(F.array_except("shingles", "of_leader"), F.array_except("of_leader", "shingles")).alias("differing"))
+    differing = F.size("differing")
+    reach = differing - F.floor((differing * (100 + percent) + (F.col("m") - F.col("n")) * (100 - percent)) / (2 * (100 + percent)))
+    apart = differing * (100 + percent) > (F.col("m") + F.col("n")) * (100 - percent)
+    shingles = written(compared.select("leader", "class", "component", reach.alias("reach"), apart.alias("apart"),
+                                       F.explode("differing").alias("shingle")), "differences")
+    counts = shingles.groupBy("leader", "shingle").agg(F.count("*").alias("n"), F.max("apart").alias("sought"))
+    place = F.row_number().over(Window.partitionBy("leader", "class").orderBy("n", "shingle"))
+    first = (shingles.join(counts, ["leader", "shingle"]).withColumn("place", place)
+             .where("place <= reach and n > 1 and sought").select("leader", "shingle", F.col("class").alias("b"), F.col("component").alias("of_b")))
+    return (shingles.where("apart").select("leader", "shingle", F.col("class").alias("a"), "component")
+            .join(first, ["leader", "shingle"]).where("component <> of_b").select("a", "b"))
 
 
 def document_groups(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -52,6 +52,32 @@ def test_groups_equal_those_of_all_comparisons(spark, length, seed):
     assert got == brute_force(rows, length)
 
 
+@pytest.mark.parametrize("length,seed", [(2, 3), (5, 4)])
+def test_large_groups_around_the_threshold_lose_no_link(spark, length, seed):
+    """Copies of one made-up text, some changed alike, some apart from all others."""
+    rng = random.Random(seed)
+    base = [f"w{i}" for i in range(90)]
+
+    def changed(text: list[str], most: int) -> list[str]:
+        copy = list(text)
+        for _ in range(rng.randrange(most + 1)):
+            at = rng.randrange(len(copy))
+            copy[at:at + 1] = rng.choice([[], [f"v{rng.randrange(40)}"], [copy[at], f"v{rng.randrange(40)}"]])
+        return copy
+
+    most = 18 // length
+    texts = [changed(base, most) for _ in range(60)]
+    for _ in range(8):
+        variant = changed(changed(base, most), most)
+        texts += [changed(variant, 2) for _ in range(6)]
+    rows = list(enumerate(map(" ".join, texts)))
+    got = {r.doc_id: (r.n_shingles, r.component_id)
+           for r in near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), shingle=length).collect()}
+    expected = brute_force(rows, length)
+    assert len({component for _, component in expected.values()}) > 1
+    assert got == expected
+
+
 def test_a_chain_of_copies_is_one_group(spark):
     """Neighbours are similar, the ends are not; all buckets are shared by many."""
     words = [f"w{i}" for i in range(140)]
