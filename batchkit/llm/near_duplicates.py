@@ -271,23 +271,29 @@ def _sharing_differences(led: DataFrame, sets: DataFrame, percent: int) -> DataF
     leader L in more than ``c * (|x| + |L|)``, a link with y needs more than
     ``(|D| + c * (|L| - |y|)) / 2`` of the shingles D in which y differs from L
     to be among those of x. So one of them is within the first ``reach`` of D,
-    in any order that is the same for all; rare ones come first here.
+    in any order that is the same for all; rare ones come first here. At the
+    first shingle they share, enough others must also be left in both.
     """
     of_leader = sets.select(F.col("class").alias("leader"), F.col("shingles").alias("of_leader"))
     compared = led.join(of_leader, "leader").join(sets.select("class", "shingles"), "class").select(
-        "leader", "class", "component", F.size("of_leader").alias("m"), F.size("shingles").alias("n"),
+        "leader", "class", "component", F.size("of_leader").alias("m"), F.size("shingles").alias("size"),
         F.concat(F.array_except("shingles", "of_leader"), F.array_except("of_leader", "shingles")).alias("differing"))
     differing = F.size("differing")
-    reach = differing - F.floor((differing * (100 + percent) + (F.col("m") - F.col("n")) * (100 - percent)) / (2 * (100 + percent)))
-    apart = differing * (100 + percent) > (F.col("m") + F.col("n")) * (100 - percent)
-    shingles = written(compared.select("leader", "class", "component", reach.alias("reach"), apart.alias("apart"),
-                                       F.explode("differing").alias("shingle")), "differences")
+    reach = differing - F.floor((differing * (100 + percent) + (F.col("m") - F.col("size")) * (100 - percent)) / (2 * (100 + percent)))
+    apart = differing * (100 + percent) > (F.col("m") + F.col("size")) * (100 - percent)
+    shingles = written(compared.select("leader", "class", "component", "size", differing.alias("differing"), reach.alias("reach"),
+                                       apart.alias("apart"), F.explode("differing").alias("shingle")), "differences")
     counts = shingles.groupBy("leader", "shingle").agg(F.count("*").alias("n"), F.max("apart").alias("sought"))
     place = F.row_number().over(Window.partitionBy("leader", "class").orderBy("n", "shingle"))
-    first = (shingles.join(counts, ["leader", "shingle"]).withColumn("place", place)
-             .where("place <= reach and n > 1 and sought").select("leader", "shingle", F.col("class").alias("b"), F.col("component").alias("of_b")))
-    return (shingles.where("apart").select("leader", "shingle", F.col("class").alias("a"), "component")
-            .join(first, ["leader", "shingle"]).where("component <> of_b").select("a", "b"))
+    placed = (shingles.join(counts, ["leader", "shingle"]).withColumn("left", F.col("differing") - place + 1)
+              .where("n > 1 and sought"))
+    a, b = placed.where("apart").alias("a"), placed.where("differing - left < reach").alias("b")
+    common = F.least("a.left", "b.left") * 2 * (100 + percent)
+    needed = ((F.col("a.differing") + F.col("b.differing")) * (100 + percent)
+              - (F.col("a.size") + F.col("b.size")) * (100 - percent))
+    return a.join(b, (F.col("a.leader") == F.col("b.leader")) & (F.col("a.shingle") == F.col("b.shingle"))
+                  & (F.col("a.component") != F.col("b.component")) & (common >= needed)).select(
+        F.col("a.class").alias("a"), F.col("b.class").alias("b"))
 
 
 def document_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
