@@ -27,6 +27,7 @@ import json
 import os
 import re
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -89,15 +90,18 @@ class Encoder:
     blanks can be encoded one by one, each distinct piece once. Pieces are
     found, looked up and put together as arrays. A piece that is a word with or
     without a mark after it, as most are, or two of them around a line's end,
-    goes straight to the tokenizer's model. Texts with other white space, and all texts for tokenizers of other
-    kinds, are encoded whole.
+    goes straight to the tokenizer's model. Texts with other white space, and all
+    texts for tokenizers of other kinds, are encoded whole.
+
+    Pieces are kept in a table of ``slots`` places, where a new one takes the
+    place of an older one, until their ids fill ``most_ids``.
     """
 
     _UNEVEN = re.compile(r"\s\s|\A\s|\s\Z")
     _WORD = re.compile(r"( [A-Za-zÀ-ÖØ-öø-ÿ]+)([.,]?)(?:(\n)([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,]?))?")
     _FIRST = np.uint64(0x8000000080000001)
 
-    def __init__(self, definition: str, most_pieces: int = 800_000):
+    def __init__(self, definition: str, slots: int = 1 << 20, most_ids: int = 6 << 20):
         rules = json.loads(definition)
         before = rules.get("pre_tokenizer") or {}
         self.by_piece = (before.get("type") == "ByteLevel" and not before.get("add_prefix_space")
@@ -107,44 +111,52 @@ class Encoder:
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.encode_special_tokens = True
         self.model = self.tokenizer.model
-        self.most_pieces = most_pieces
+        # Known pieces, each at the place that its hash gives: where its ids end and how many they are.
+        self.hashes, self.ends, self.sizes = np.zeros(slots, np.uint64), np.zeros(slots, np.uint32), np.zeros(slots, np.uint32)
+        self.ids, self.used = np.zeros(most_ids, "<u4"), 0
         # Byte-level models write bytes that can't be printed as characters from 256 on.
         printed = [*range(33, 127), *range(161, 173), *range(174, 256)]
-        self.characters = {byte: 256 + i for i, byte in enumerate(sorted(set(range(256)).difference(printed)))}
-        self._forget()
+        self.characters = {byte: chr(256 + i) for i, byte in enumerate(sorted(set(range(256)).difference(printed)))}
 
     def _forget(self) -> None:
-        """Known pieces: sorted hashes, and where the ids of each end and how many they are."""
-        self.hashes, self.ends, self.sizes = np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64)
-        self.ids, self.used = np.zeros(1 << 16, "<u4"), 0
+        self.sizes[:] = 0
+        self.used = 0
 
     def _encoded(self, texts: list[str]) -> list[list[int]]:
         return [x.ids for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
+    def _spelled(self, part: str) -> str:
+        """A word, mark or line end in the characters that the model writes its bytes as."""
+        if part.isascii():
+            return part.replace(" ", self.characters[32]).replace("\n", self.characters[10])
+        return part.encode().decode("latin-1").translate(self.characters)
+
     def _ids_of(self, pieces: list[str]) -> list[list[int]]:
-        found, others = {}, []
-        for piece in pieces:
+        out, others = [], []
+        for i, piece in enumerate(pieces):
             if word := self._WORD.fullmatch(piece):
-                found[piece] = [t.id for part in word.groups() if part for t in self.model.tokenize(
-                    part.encode().decode("latin-1").translate(self.characters) if part[0] < "A" or not part.isascii() else part)]
+                out.append([t.id for part in word.groups() if part for t in self.model.tokenize(self._spelled(part))])
             else:
-                others.append(piece)
-        found.update(zip(others, self._encoded(others)))
-        return [found[piece] for piece in pieces]
+                others.append(i)
+                out.append([])
+        for i, ids in zip(others, self._encoded([pieces[i] for i in others])):
+            out[i] = ids
+        return out
 
-    def _learn(self, hashes: np.ndarray, pieces: list[str]) -> None:
+    def _learn(self, hashes: np.ndarray, pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Encode pieces and keep them; returns where the ids of each end, and how many they are."""
         ids = self._ids_of(pieces)
-        sizes = np.fromiter(map(len, ids), np.int64, len(ids))
+        sizes = np.fromiter(map(len, ids), np.uint32, len(ids))
+        ends = self.used + np.cumsum(sizes, dtype=np.uint32)
         total = self.used + int(sizes.sum())
         if total > len(self.ids):
-            self.ids = np.concatenate([self.ids[:self.used], np.zeros(total + total // 4 - self.used, "<u4")])
-        self.ids[self.used:total] = np.fromiter((i for x in ids for i in x), "<u4", total - self.used)
-        self.hashes = np.concatenate([self.hashes, hashes])
-        order = np.argsort(self.hashes, kind="stable")
-        self.hashes = self.hashes[order]
-        self.ends = np.concatenate([self.ends, self.used + np.cumsum(sizes)])[order]
-        self.sizes = np.concatenate([self.sizes, sizes])[order]
+            self.ids = np.concatenate([self.ids[:self.used], np.zeros(total - self.used, "<u4")])
+        self.ids[self.used:total] = np.fromiter(chain.from_iterable(ids), "<u4", total - self.used)
         self.used = total
+        # Of pieces with the same place the last one stays, in all three columns.
+        slots = hashes % np.uint64(len(self.hashes))
+        self.hashes[slots], self.ends[slots], self.sizes[slots] = hashes, ends, sizes
+        return ends, sizes
 
     def _may_be_uneven(self, texts: pa.Array) -> np.ndarray:
         """False only for texts without white space at the ends, next to other, or outside ASCII."""
@@ -175,17 +187,19 @@ class Encoder:
         stops[pieces.offsets[1:] - 1] = offsets[1:]
         pieces.hashes[pieces.offsets[:-1]] ^= self._FIRST
         distinct, where, number = np.unique(pieces.hashes, return_index=True, return_inverse=True)
-        if len(self.hashes) > self.most_pieces:
+        if self.used + len(data) > len(self.ids):  # a text has no more ids than bytes
             self._forget()
-        new = ~np.isin(distinct, self.hashes, assume_unique=True)
+        slots = distinct % np.uint64(len(self.hashes))
+        ends_at, sizes = self.ends[slots], self.sizes[slots]
+        new = (self.hashes[slots] != distinct) | (sizes == 0)
         first = np.isin(where[new], pieces.offsets[:-1])
         raw = data.tobytes()
-        self._learn(distinct[new], [("" if at_start else " ") + raw[a:b].decode() for at_start, a, b in
-                                    zip(first, pieces.starts[where[new]], stops[where[new]])])
-        known = np.searchsorted(self.hashes, distinct)
-        sizes = self.sizes[known][number]
-        ends = np.cumsum(sizes)
-        ids = self.ids[np.repeat(self.ends[known][number] - ends, sizes) + np.arange(ends[-1])]
+        ends_at[new], sizes[new] = self._learn(distinct[new], [
+            ("" if at_start else " ") + raw[a:b].decode() for at_start, a, b in
+            zip(first, pieces.starts[where[new]], stops[where[new]])])
+        sizes = sizes[number]
+        ends = np.cumsum(sizes, dtype=np.int64)
+        ids = self.ids[np.repeat(ends_at[number] - ends, sizes) + np.arange(ends[-1])]
         for i, part in zip(even, np.split(ids, ends[pieces.offsets[1:-1] - 1])):
             out[i] = part
         return out

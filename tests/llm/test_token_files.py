@@ -30,7 +30,7 @@ def test_ranks_of_all_sizes():
 @pytest.fixture(scope="module")
 def encoder() -> Encoder:
     with open(default_tokenizer(), encoding="utf-8") as file:
-        return Encoder(file.read(), most_pieces=50)
+        return Encoder(file.read(), slots=50, most_ids=500)
 
 
 @settings(max_examples=300, deadline=None)
