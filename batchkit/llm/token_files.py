@@ -57,7 +57,7 @@ def pack(ids: np.ndarray) -> tuple[bytes, bytes, bytes]:
     if len(ids) and ids.max() < 1 << 20:
         counts = np.bincount(ids)
         present = np.flatnonzero(counts)
-        counts, places = counts[present], np.zeros(len(counts), np.int64)
+        counts, places = counts[present], np.zeros(len(counts), np.uint32)
         places[present] = np.arange(len(present))
         number = places[ids]
     else:
@@ -275,11 +275,11 @@ def read_token_blocks(blocks: DataFrame) -> DataFrame:
 
     docs = blocks.select("part", "first_token", "n_tokens", "doc_ids", "lengths", "id_table", "control", "data").mapInArrow(
         run, "part int, doc_id long, start long, n_tokens long, token_ids binary")
-    # One row for each partition that wrote the file.
+    # One row for each partition that wrote the file, so a broadcast is small and the ids needn't be shuffled.
     before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     parts = blocks.groupBy("part").agg(F.sum("n_tokens").alias("n")).select(
         "part", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("before"))
-    return docs.join(parts, "part").select("doc_id", (F.col("start") + F.col("before")).alias("start"), "n_tokens", "token_ids")
+    return docs.join(F.broadcast(parts), "part").select("doc_id", (F.col("start") + F.col("before")).alias("start"), "n_tokens", "token_ids")
 
 
 def file_order(docs: DataFrame) -> list[Column | str]:
