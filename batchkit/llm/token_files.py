@@ -23,6 +23,7 @@ nothing but the block. All integers are little-endian.
 
 from __future__ import annotations
 
+import ctypes
 import json
 import os
 import re
@@ -117,6 +118,7 @@ class Encoder:
         # Byte-level models write bytes that can't be printed as characters from 256 on.
         printed = [*range(33, 127), *range(161, 173), *range(174, 256)]
         self.characters = {byte: chr(256 + i) for i, byte in enumerate(sorted(set(range(256)).difference(printed)))}
+        self.marks = {mark: self._of_word(mark) for mark in ".,\n"} if self.by_piece else {}
 
     def _forget(self) -> None:
         self.sizes[:] = 0
@@ -125,17 +127,19 @@ class Encoder:
     def _encoded(self, texts: list[str]) -> list[list[int]]:
         return [x.ids for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
-    def _spelled(self, part: str) -> str:
-        """A word, mark or line end in the characters that the model writes its bytes as."""
+    def _of_word(self, part: str) -> list[int]:
+        """The ids of a word, a mark or a line's end, spelled in the characters that stand for its bytes."""
         if part.isascii():
-            return part.replace(" ", self.characters[32]).replace("\n", self.characters[10])
-        return part.encode().decode("latin-1").translate(self.characters)
+            part = part.replace(" ", self.characters[32]).replace("\n", self.characters[10])
+        else:
+            part = part.encode().decode("latin-1").translate(self.characters)
+        return [token.id for token in self.model.tokenize(part)]
 
     def _ids_of(self, pieces: list[str]) -> list[list[int]]:
         out, others = [], []
         for i, piece in enumerate(pieces):
             if word := self._WORD.fullmatch(piece):
-                out.append([t.id for part in word.groups() if part for t in self.model.tokenize(self._spelled(part))])
+                out.append([i for part in word.groups() if part for i in self.marks.get(part) or self._of_word(part)])
             else:
                 others.append(i)
                 out.append([])
@@ -205,6 +209,16 @@ class Encoder:
         return out
 
 
+def _return_memory() -> None:
+    """Give freed memory back to the system, where the C library can.
+
+    Workers live on after a task, and arrays of changing sizes leave gaps.
+    """
+    pa.default_memory_pool().release_unused()
+    if trim := getattr(ctypes.CDLL(None), "malloc_trim", None):
+        trim(0)
+
+
 #: Encoders of this worker process, so that later tasks find known pieces.
 _ENCODERS: dict[str, Encoder] = {}
 
@@ -243,6 +257,8 @@ def token_blocks(docs: DataFrame, tokenizer: str, *, end_id: int = 0, order: lis
             row |= dict(zip(("id_table", "control", "data"), pack(ids)))
             before += len(ids)
             yield pa.RecordBatch.from_pylist([row], schema=_ARROW_SCHEMA)
+            del encoded, ids, row
+            _return_memory()
 
     return ordered.mapInArrow(run, BLOCK_SCHEMA)
 
