@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from batchkit.functions.render import pipe_line
 from batchkit.functions.text import char_length
+from batchkit.session import checkpoint_root
 
 PART_COLUMNS = ["p_partkey", "p_name", "p_mfgr", "p_brand", "p_type", "p_size",
                 "p_container", "p_retailprice", "p_comment"]
@@ -61,9 +62,11 @@ def range_sorted(df: DataFrame, group_col: str, order_col: str, partitions: int)
     """Rows range-partitioned and sorted on (group, order, seeded tie-breaker).
 
     Adds ``_part`` (partition index) and ``_row`` (increasing within a
-    partition, in sorted order).
+    partition, in sorted order). The draws are checkpointed before the shuffle:
+    a retried task could otherwise draw others and send rows elsewhere.
     """
-    salted = df.select("*", F.rand(seed=7).alias("_tie"))
+    checkpoint_root(df.sparkSession)
+    salted = df.select("*", F.rand(seed=7).alias("_tie")).checkpoint(eager=True)
     ordered = (salted.repartitionByRange(partitions, F.col(group_col), F.col(order_col),
                                          F.col("_tie"))
                .sortWithinPartitions(group_col, order_col, "_tie"))
@@ -85,8 +88,6 @@ def number_within_groups(df: DataFrame, group_col: str, order_col: str,
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     tagged = range_sorted(df, group_col, order_col, n)
-    from batchkit.session import checkpoint_root
-    checkpoint_root(spark)
     tagged = tagged.checkpoint(eager=True)
     starts = tagged.groupBy("_part", group_col).agg(F.min("_row").alias("_first"),
                                                      F.count(F.lit(1)).alias("_rows"))
