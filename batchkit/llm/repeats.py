@@ -1,18 +1,19 @@
-"""Long passages that occur in several documents, by a sparse suffix array.
-
-Of all suffixes of all texts only those at minimiser positions are kept: in
-every stretch of 26 positions, the one whose next eight words have the smallest
-hash. Equal stretches of 50 words choose the same position in both documents,
-and at least 25 equal words follow it. So sorting the kept suffixes puts the
-copies of a passage next to each other.
-
-Neighbours from different documents are then compared and the match is extended
-word by word, left and right. A passage has a kept suffix near each of its
-ends, so 25 words on either side of a suffix reach to the end of any match.
-
-Those words are kept as 16 bits each, which keeps the sorted table small. A
-passage is found and its 25 words at the suffix compared in full; rarely, one
-word beyond its end counts as equal by chance.
+"""Long passages that occur in several documents, found by comparing windows of words.
+
+A word belongs to a repeated passage if some window of 50 words around it stands
+in another document too. A table of all windows would have a row for each word
+of the corpus, so windows are first put together: each belongs to the place in
+it whose next 25 words have the smallest hash. Equal windows choose the same
+place, so a window can only be repeated if the 25 words at its place are.
+
+Texts are read twice. The first pass finds the stretches of 25 words that
+several documents have; the second keeps the windows at those places only. Runs
+of windows with the same content are compared once, however many documents
+have them. All comparisons are grouped aggregations over the whole corpus, so
+what is found depends neither on the order of the texts nor on how many share a
+stretch.
+
+Stretches are compared by 64-bit hashes.
 """
 
 from __future__ import annotations
@@ -23,136 +24,134 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
 
 from batchkit.llm.tables import written
-from batchkit.llm.words import hash_words, mix, runs_of, slices
+from batchkit.llm.words import Words, hash_words, mix, runs_of, slices
 from batchkit.tables import read_table
 
-_GRAM = 8
-_SORTED = ["key", "after", "before", "row", "place"]
+#: Windows of one run at most, so that a long can mark which of them are repeated.
+_RUN = 63
+#: Bits of the largest filter, as a power of two. A fuller one lets more windows through, but never drops one.
+_FILTER_POWER = 29
+_BASE = 0x9E3779B97F4A7C15
 _MERGED = "n_words long, passages array<struct<first_word: long, n_words: long>>"
 
 
-def _suffixes(batch: pa.RecordBatch, passage: int) -> pa.RecordBatch:
-    """The kept suffixes of a batch, with the words around the first half of a passage."""
-    half = passage // 2
-    words = hash_words(batch.column("text"))
+def _stretches(words: np.ndarray, length: int) -> np.ndarray:
+    """A hash of the ``length`` words from each place on, as far as there are so many."""
+    if len(words) < length:
+        return np.zeros(0, np.uint64)
+    out, done, power, size = np.zeros(len(words), np.uint64), 0, words, 1
+    while True:
+        shift = np.uint64(pow(_BASE, size, 1 << 64))
+        if length & size:
+            n = len(words) - done - size + 1
+            out = out[:n] * shift + power[done:done + n]
+            done += size
+        if done == length:
+            return mix(out)
+        power = power[:-size] * shift + power[size:]
+        size *= 2
+
+
+def _lowest(values: np.ndarray, width: int) -> np.ndarray:
+    """Where the lowest of the ``width`` values from each place on stands, the first of equal ones."""
+    lower = lambda a, b: np.where(values[b] < values[a], b, a)
+    places, size = np.arange(len(values)), 1
+    while size < width:
+        step = min(size, width - size)
+        places = lower(places[:-step], places[step:])
+        size += step
+    return places
+
+
+def _runs(words: Words, passage: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Where windows begin, which of them begin a run, and the hash of the words at each run's place."""
     starts = runs_of(words.offsets, passage)
-    grams = np.zeros(len(words.hashes), np.uint64)
-    at = runs_of(words.offsets, _GRAM)
-    for i in range(_GRAM):
-        grams[at] = grams[at] * np.uint64(0x9E3779B97F4A7C15) + words.hashes[at + i]
-    grams = mix(grams)
-    best, places = grams[starts], starts.copy()
-    for i in range(1, passage - half + 1):
-        lower = grams[starts + i] < best
-        best[lower], places[lower] = grams[starts + i][lower], starts[lower] + i
-    places = np.unique(places)
-    keys = np.zeros(len(places), np.uint64)
-    for i in range(half):
-        keys = mix(keys + words.hashes[places + i])
-    rows = np.searchsorted(words.offsets, places, "right") - 1
-    short = np.maximum(words.hashes >> np.uint64(48), np.uint64(1)).astype(np.uint16)
-
-    def around(positions: np.ndarray) -> pa.Array:
-        """Sixteen bits of each of these words, 0 outside the text."""
-        inside = (positions >= words.offsets[rows][:, None]) & (positions < words.offsets[rows + 1][:, None])
-        values = np.where(inside, short[np.clip(positions, 0, max(0, len(short) - 1))], 0).astype(">u2")
-        return pa.FixedSizeBinaryArray.from_buffers(pa.binary(2 * positions.shape[1]), len(values), [None, pa.py_buffer(values.tobytes())]
-                                                    ).cast(pa.binary())
-
-    reach = np.arange(1, half + 2)
-    return pa.RecordBatch.from_arrays(
-        [pa.array(keys.view(np.int64)), around(places[:, None] + half - 1 + reach), around(places[:, None] - reach),
-         batch.column("row").take(pa.array(rows)), batch.column("doc_id").take(pa.array(rows)),
-         pa.array(places - words.offsets[rows]), pa.array(words.counts[rows])],
-        ["key", "after", "before", "row", "doc_id", "place", "n_words"])
-
-
-def _matches(keys: np.ndarray, after: np.ndarray, before: np.ndarray, rows: np.ndarray, places: np.ndarray,
-             passage: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Numbers of suffixes that share passages with a neighbour of another document, and what these cover.
-
-    The suffixes are sorted by key. Each is compared with the nearest one of
-    another document on either side, in the order given and in that of the
-    words before.
-    """
-    half, found = passage // 2, []
-    of_before = np.lexsort((np.ascontiguousarray(before).view(f"S{before.shape[1] * 2}").ravel(), keys))
-    for order in (np.arange(len(keys)), of_before, np.arange(len(keys))[::-1], of_before[::-1]):
-        new = np.zeros(len(order), bool)
-        new[1:] = rows[order][1:] != rows[order][:-1]
-        other = np.maximum.accumulate(np.where(new, np.arange(len(order)) - 1, -1))
-        a, b = order[other >= 0], order[other[other >= 0]]
-        same = keys[a] == keys[b]
-        a, b = a[same], b[same]
-        common = lambda words: np.logical_and.accumulate((words[a] == words[b]) & (words[a] != 0), axis=1).sum(axis=1)
-        left, right = common(before), common(after)
-        long_enough = left + half + right >= passage
-        found.append((a[long_enough], (places[a] - left)[long_enough], (places[a] + half + right)[long_enough]))
-    numbers, starts, ends = (np.concatenate(x) for x in zip(*found))
-    order = np.argsort(numbers, kind="stable")
-    distinct, first = np.unique(numbers[order], return_index=True)
-    if not len(distinct):
-        return distinct, starts, ends
-    return distinct, np.minimum.reduceat(starts[order], first), np.maximum.reduceat(ends[order], first)
-
-
-def _compare(suffixes: DataFrame, passage: int) -> DataFrame:
-    """Spans of repeated passages in sorted suffixes, and the suffixes at the ends of each partition."""
-    width = passage // 2 + 1
+    if not len(starts):
+        return starts, starts, np.zeros(0, np.uint64)
+    half = (passage + 1) // 2
+    keys = _stretches(words.hashes, half)
+    places = _lowest(keys, passage - half + 1)[starts]
+    begins = np.concatenate([[True], places[1:] != places[:-1]])
+    within = np.arange(len(starts)) - np.flatnonzero(begins)[np.cumsum(begins) - 1]
+    firsts = np.flatnonzero(within % _RUN == 0)
+    return starts, firsts, keys[places[firsts]]
+
+
+def _shared_stretches(docs: DataFrame, passage: int) -> np.ndarray:
+    """A filter of one bit for each hash, set for the stretches at windows' places that several rows have."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, max_bytes=1 << 21):
+            words = hash_words(batch.column("text"))
+            starts, firsts, keys = _runs(words, passage)
+            rows = np.searchsorted(words.offsets, starts[firsts], "right") - 1
+            yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), batch.column("row").take(pa.array(rows))], ["key", "row"])
+
+    keys = docs.select("row", "text").mapInArrow(run, "key long, row long")
+    shared = written(_in_several(keys.select("key", F.col("row").alias("least"), F.col("row").alias("most")), "key"), "shared-stretches")
+    bits = 1 << min(_FILTER_POWER, max(10, (16 * shared.count()).bit_length()))
+    bit = F.col("key").bitwiseAND(F.lit(bits - 1))
+    table = shared.groupBy(F.shiftright(bit, 6).alias("at")).agg(
+        F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), (bit % 64).cast("int"))).alias("bits")).toArrow()
+    out = np.zeros(bits // 64, np.uint64)
+    out[table.column("at").to_numpy()] = table.column("bits").to_numpy().view(np.uint64)
+    return out
+
+
+def _in_several(table: DataFrame, key: str) -> DataFrame:
+    """The values of ``key`` that stand in more than one row of the texts."""
+    return table.groupBy(key).agg(F.min("least").alias("least"), F.max("most").alias("most")).where("least < most").select(key)
+
+
+def _windows(docs: DataFrame, passage: int, kind: str) -> DataFrame:
+    """Runs of windows whose places have a shared stretch, with a hash of each run's content and of each window."""
+    sent = docs.sparkSession.sparkContext.broadcast(_shared_stretches(docs, passage))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        last = None
-        for batch in batches:
-            if not batch.num_rows:
-                continue
-            table = pa.Table.from_batches([batch] if last is None else [*last.to_batches(), batch]).combine_chunks()
-            column = lambda name: table.column(name).to_numpy()
-            context = lambda name: np.frombuffer(b"".join(table.column(name).to_pylist()), ">u2").reshape(-1, width)
-            rows = column("row")
-            if last is None:
-                yield _spans(table.take(pa.array(sorted({0, *np.flatnonzero(rows != rows[0])[:1].tolist()}))))
-            found = _matches(column("key"), context("after"), context("before"), rows, column("place"), passage)
-            yield _spans(table.take(pa.array(found[0])), found[1], found[2])
-            # The last suffix and the last one of another document meet the next batch.
-            last = table.take(pa.array(sorted({len(rows) - 1, *np.flatnonzero(rows != rows[-1])[-1:].tolist()})))
-        if last is not None:
-            yield _spans(last)
-
-    return suffixes.mapInArrow(run, StructType([*suffixes.schema, StructField("start", LongType()), StructField("end", LongType())]))
-
-
-def _spans(rows: pa.Table, starts: np.ndarray | None = None, ends: np.ndarray | None = None) -> pa.RecordBatch:
-    """Rows with the span found there and without the words around it, or whole rows without a span."""
-    columns = {name: rows.column(name).combine_chunks() for name in rows.schema.names}
-    if starts is not None:
-        columns |= {name: pa.nulls(rows.num_rows, pa.binary()) for name in ("after", "before")}
-    columns |= {name: pa.nulls(rows.num_rows, pa.int64()) if x is None else pa.array(x, pa.int64())
-                for name, x in (("start", starts), ("end", ends))}
-    return pa.RecordBatch.from_arrays([c.combine_chunks() if isinstance(c, pa.ChunkedArray) else c for c in columns.values()],
-                                      list(columns))
-
-
-def _merged(spans: DataFrame, doc_type: str) -> DataFrame:
-    """One row for each document, its overlapping and touching spans joined."""
+        shared = sent.value
+        for batch in slices(batches, max_bytes=1 << 21):
+            words = hash_words(batch.column("text"))
+            starts, firsts, keys = _runs(words, passage)
+            bit = keys & np.uint64(64 * len(shared) - 1)
+            kept = (shared[bit >> np.uint64(6)] >> (bit & np.uint64(63)) & np.uint64(1)).astype(bool)
+            sizes = np.diff(np.append(firsts, len(starts)))
+            windows = _stretches(words.hashes, passage)[starts[np.repeat(kept, sizes)]]
+            firsts, sizes = starts[firsts[kept]], sizes[kept]
+            ends = np.cumsum(sizes)
+            # The first and the last window of a run overlap, so they hold all its words.
+            content = mix(windows[ends - sizes] + mix(windows[ends - 1] + sizes.astype(np.uint64)))
+            rows = np.searchsorted(words.offsets, firsts, "right") - 1
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(content.view(np.int64)), batch.column("row").take(pa.array(rows)), batch.column("doc_id").take(pa.array(rows)),
+                 pa.array(words.counts[rows]), pa.array(firsts - words.offsets[rows]),
+                 pa.ListArray.from_arrays(pa.array(np.append(0, ends), pa.int32()), pa.array(windows.view(np.int64)))],
+                ["content", "row", "doc_id", "n_words", "first", "windows"])
+
+    return docs.mapInArrow(run, f"content long, row long, doc_id {kind}, n_words long, first long, windows array<long>")
+
+
+def _merged(found: DataFrame, passage: int, kind: str) -> DataFrame:
+    """One row for each document, its overlapping and touching windows joined."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            passages = []
-            for spans in batch.column("spans").to_pylist():
-                out: list[dict] = []
-                for span in sorted(spans, key=lambda s: s["start"]):
-                    if out and span["start"] <= out[-1]["first_word"] + out[-1]["n_words"]:
-                        out[-1]["n_words"] = max(out[-1]["n_words"], span["end"] - out[-1]["first_word"])
-                    else:
-                        out.append({"first_word": span["start"], "n_words": span["end"] - span["start"]})
-                passages.append(out)
-            kind = pa.list_(pa.struct([("first_word", pa.int64()), ("n_words", pa.int64())]))
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("n_words"), pa.array(passages, kind)],
+            runs = batch.column("runs")
+            numbers = np.repeat(np.arange(batch.num_rows), runs.value_lengths().to_numpy())
+            first, repeated = (x.to_numpy() for x in runs.flatten().flatten())
+            which, bit = np.nonzero(repeated[:, None] >> np.arange(_RUN) & 1)
+            numbers, starts = numbers[which], first[which] + bit
+            order = np.lexsort((starts, numbers))
+            numbers, starts = numbers[order], starts[order]
+            begins = np.flatnonzero(np.concatenate([[True], (numbers[1:] != numbers[:-1]) | (starts[1:] > starts[:-1] + passage)]))
+            lasts = np.append(begins[1:], len(starts)) - 1
+            passages = pa.StructArray.from_arrays([pa.array(starts[begins]), pa.array(starts[lasts] - starts[begins] + passage)],
+                                                  ["first_word", "n_words"])
+            offsets = np.searchsorted(numbers[begins], np.arange(batch.num_rows + 1))
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("n_words"),
+                                              pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), passages)],
                                              ["doc_id", "n_words", "passages"])
 
-    return spans.mapInArrow(run, f"doc_id {doc_type}, {_MERGED}")
+    return found.mapInArrow(run, f"doc_id {kind}, {_MERGED}")
 
 
 def repeated_passages(docs: DataFrame, *, passage: int = 50) -> DataFrame:
@@ -168,22 +167,17 @@ def repeated_passages(docs: DataFrame, *, passage: int = 50) -> DataFrame:
     different documents.
     """
     kind = docs.schema["doc_id"].dataType.simpleString()
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, max_bytes=1 << 21):
-            yield _suffixes(batch, passage)
-
-    suffixes = docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", "text").mapInArrow(
-        run, f"key long, after binary, before binary, row long, doc_id {kind}, place long, n_words long")
-    # All columns take part in the order, so a passage of very many documents spreads over several partitions.
-    ordered = suffixes.repartitionByRange(*_SORTED).sortWithinPartitions(*_SORTED)
-    compared = written(_compare(ordered, passage), "passages")
-    # What stands at the ends of partitions, a few rows for each, is compared among itself.
-    ends = compared.where("start is null").select(*suffixes.columns).repartition(1).sortWithinPartitions(*_SORTED)
-    spans = compared.unionByName(_compare(ends, passage)).where("start is not null")
-    grouped = spans.groupBy("row").agg(F.first("doc_id").alias("doc_id"), F.first("n_words").alias("n_words"),
-                                       F.collect_set(F.struct("start", "end")).alias("spans"))
-    return _merged(grouped.drop("row"), kind)
+    docs = docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", "text")
+    runs = written(_windows(docs, passage, kind), "window-runs")
+    contents = written(runs.groupBy("content").agg(F.min("row").alias("least"), F.max("row").alias("most"),
+                                                   F.first("windows").alias("windows")), "window-contents")
+    windows = contents.select("content", "least", "most", F.posexplode("windows").alias("at", "window"))
+    repeated = written(_in_several(windows, "window"), "repeated-windows")
+    marks = written(windows.join(repeated, "window").groupBy("content").agg(
+        F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), F.col("at"))).alias("repeated")), "repeated-runs")
+    found = runs.drop("windows").join(marks, "content").groupBy("row").agg(
+        F.first("doc_id").alias("doc_id"), F.first("n_words").alias("n_words"), F.collect_list(F.struct("first", "repeated")).alias("runs"))
+    return _merged(found.drop("row"), passage, kind)
 
 
 def document_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:

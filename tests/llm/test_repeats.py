@@ -50,9 +50,29 @@ def test_a_passage_in_very_many_documents(spark):
                                  "doc_id long, text string")
     got = {r.doc_id: [tuple(p) for p in r.passages] for r in repeated_passages(docs).collect()}
     assert got.keys() == {i for i in range(900) if i % 3}
-    # Among so many, a word next to the passage may agree by chance.
-    assert all(1 <= first <= 2 and 62 <= first + n <= 63 for ((first, n),) in got.values())
-    assert sum(spans == [(2, 60)] for spans in got.values()) > 500
+    assert all(spans == [(2, 60)] for spans in got.values())
+
+
+def test_longer_matches_around_a_phrase_of_very_many_documents(spark):
+    """12,000 documents have a phrase of 45 words; 30 pairs of them share five more, before it or on both sides."""
+    phrase = [f"p{i}" for i in range(45)]
+
+    def text(i: int) -> str:
+        shared = [f"s{i % 6000}x{j}" for j in range(5)] if i % 6000 < 30 else []
+        before = 2 if i % 2 else 5
+        return " ".join([f"a{i}", *shared[:before], *phrase, *shared[before:], *(f"b{i}x{j}" for j in range(9))])
+
+    docs = spark.createDataFrame([(i, text(i)) for i in range(12_000)], "doc_id long, text string")
+    got = {r.doc_id: [tuple(p) for p in r.passages] for r in repeated_passages(docs).collect()}
+    assert got == {i: [(1, 50)] for i in range(12_000) if i % 6000 < 30}
+
+
+def test_other_lengths(spark):
+    rows = made_up_rows(3)
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    for passage in (1, 7, 150):
+        got = sorted((str(r.doc_id), sum(p.n_words for p in r.passages)) for r in repeated_passages(docs, passage=passage).collect())
+        assert got == sorted((str(rows[n][0]), len(hit)) for n, hit in covered_by_shared_windows(rows, passage).items())
 
 
 def test_no_documents(spark):
