@@ -110,7 +110,6 @@ class Encoder:
                          and not any(re.search(r"\s|\A\w+\Z", x["content"]) or x["lstrip"] or x["rstrip"]
                                      for x in rules["added_tokens"]))
         self.tokenizer = Tokenizer.from_str(definition)
-        self.tokenizer.encode_special_tokens = True
         self.model = self.tokenizer.model
         # Known pieces, each at the place that its hash gives: where its ids end and how many they are.
         self.hashes, self.ends, self.sizes = np.zeros(slots, np.uint64), np.zeros(slots, np.uint32), np.zeros(slots, np.uint32)

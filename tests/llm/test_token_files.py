@@ -38,12 +38,15 @@ def encoder() -> Encoder:
 def test_encoding_by_pieces_equals_encoding_whole(encoder, texts):
     whole = Tokenizer.from_file(default_tokenizer())
     texts = texts + ["a <|endoftext|>b", "it's  fine \n ok "]
-    whole.encode_special_tokens = True
     assert encoder.by_piece
     assert [x.tolist() for x in encoder.encode(pa.array(texts))] == [
         whole.encode(t, add_special_tokens=False).ids for t in texts]
 
 
+def test_a_special_token_in_a_text_has_its_own_id(encoder):
+    assert encoder.encode(pa.array(["a <|endoftext|>b"]))[0].tolist() == [64, 220, 50256, 65]
+
+
 def test_documents_table(spark):
     """Starts, lengths and checksums against encoding every text whole, in order of doc_id."""
     base = tables("sf0.001")
