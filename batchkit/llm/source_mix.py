@@ -76,8 +76,9 @@ def mix_sources(docs: DataFrame, weights: Mapping[str | None, float] | None = No
     already gets an underscore. Sorting by ``place`` gives the mix.
 
     Weights are relative and rounded to parts of ``resolution``. Without
-    ``weights`` all sources count alike; a source that isn't named gets the
-    smallest weight given. Documents with a null source form a source of their
+    ``weights`` each source has its number of documents as weight, so that all
+    last to the end of the mix; a source that isn't named gets the smallest
+    weight given. Documents with a null source form a source of their
     own. Every document has exactly one place: when a source runs out, the
     others go on in their proportions.
 
@@ -89,8 +90,9 @@ def mix_sources(docs: DataFrame, weights: Mapping[str | None, float] | None = No
     counts = docs.groupBy(F.col(source).alias("of")).count().collect()
     counts.sort(key=lambda r: (r["of"] is not None, r["of"]))
     blocks = [-(-r["count"] // block_docs) for r in counts]
-    least = min(weights.values()) if weights else 1.0
-    shares = [float((weights or {}).get(r["of"], least)) for r in counts]
+    weights = weights or {r["of"]: r["count"] for r in counts}
+    least = min(weights.values(), default=1.0)
+    shares = [float(weights.get(r["of"], least)) for r in counts]
     if min(shares, default=1.0) <= 0:
         raise ValueError("weights have to be greater than zero")
     spark = docs.sparkSession
@@ -111,7 +113,7 @@ def mix_sources(docs: DataFrame, weights: Mapping[str | None, float] | None = No
 
 
 def document_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The place of each of ``documents`` in a mix in which all sources count alike."""
+    """The place of each of ``documents`` in a mix in which each source keeps its share of the documents."""
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "source", "text")
     return mix_sources(docs).select("doc_id", "source", "block", "place")
 

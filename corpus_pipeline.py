@@ -34,7 +34,7 @@ def uncontaminated_documents(spark: SparkSession, docs: DataFrame, sf_dir: str)
 
 
 def mixed_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """All documents, in an order that interleaves the sources alike."""
+    """All documents, in an order that spreads each source evenly from start to end."""
     return in_mixed_order(docs)
 
 

@@ -13,6 +13,14 @@ from batchkit.llm.source_mix import document_mix, in_mixed_order, mix_sources, o
 from tests.conftest import tables
 
 
+def test_without_weights_every_source_lasts_to_the_end(spark):
+    rows = [(i, f"text {i}", "large" if i % 4 else f"small {i % 3}") for i in range(6000)]
+    mixed = mix_sources(spark.createDataFrame(rows, "doc_id long, text string, source string"), block_docs=10).collect()
+    late = [r.source for r in mixed if r.place >= 480]  # of 600 blocks
+    assert set(late) == {"large", "small 0", "small 1", "small 2"}
+    assert abs(late.count("large") / len(late) - 0.75) < 0.08
+
+
 def best_by_all_products(rows, k=5):
     """``rows``: (vec_id, vector) of all that take part; the same rows as the search returns."""
     whole = [(i, [math.floor(256 * float(x)) for x in v]) for i, v in rows]
