@@ -104,9 +104,8 @@ def money(value: Column) -> Column:
     Null stays null; a value that no such amount can hold (NaN, infinity or
     one of more than 20 digits before the point) ends the job.
     """
-    amount = value.try_cast("decimal(22,2)")
     failed = F.raise_error(F.concat(F.lit("not an amount of money: "), value.cast("string"))).cast("decimal(22,2)")
-    return F.when(value.isNotNull() & amount.isNull(), failed).otherwise(amount)
+    return F.coalesce(value.try_cast("decimal(22,2)"), F.when(value.isNotNull(), failed))
 
 
 def exact_discounted_price(price: Column, discount: Column) -> Column:

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from fractions import Fraction
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from batchkit.session import scratch_dir
@@ -119,19 +119,18 @@ def run_generate_tpch(spark: SparkSession, scale: float, slices: int, output: st
     """Generate the eight tables and write each as ``.tbl`` lines under ``output/<table>``.
 
     Lines are headerless, pipe-separated, with a trailing pipe. Returns the
-    row count of each written table, counted from the written files.
+    row count of each table, observed while it was written.
     """
     gen.check_parameters(scale, slices)
+    counts = []
     for name in gen.TABLE_ORDER:
         df = gen.generate(spark, name, scale, slices, seed)
         columns = [F.col(c).cast("bigint") if c in WHOLE_NUMBER_COLUMNS else F.col(c)
                    for c in df.columns]
-        sinks.write_delimited(df, columns, f"{output}/{name}", sep="|", trailing=True)
-    counts = None
-    for name in gen.TABLE_ORDER:
-        part = sinks.read_lines_back(spark, f"{output}/{name}").select(F.lit(name).alias("table_name"))
-        counts = part if counts is None else counts.unionByName(part)
-    return counts.groupBy("table_name").agg(F.count(F.lit(1)).alias("row_count"))
+        written = Observation()
+        sinks.write_delimited(df.observe(written, F.count(F.lit(1)).alias("rows")), columns, f"{output}/{name}", sep="|", trailing=True)
+        counts.append((name, written.get["rows"]))
+    return spark.createDataFrame(counts, "table_name string, row_count long")
 
 
 def job_generate_tpch(spark: SparkSession, tables_dir: str, output: str | None = None, slices: int | None = None,

@@ -312,6 +312,14 @@ def write_result(result: DataFrame, output: str | None) -> None:
         sinks.print_lines(render_result_tuples(result), "line")
 
 
+def read_result(spark: SparkSession, output: str) -> DataFrame:
+    """The result lines under ``output`` as typed rows, without running the job again."""
+    pieces = F.split("line", r"\|", -1)
+    types = ["long", "double", "string", "long"]
+    return sinks.read_lines_back(spark, output).select(
+        *[F.get(pieces, i).try_cast(kind).alias(name) for i, (name, kind) in enumerate(zip(ops.RESULT_COLUMNS, types))])
+
+
 def run_shipping_priority(spark: SparkSession, lineitem: str, customer: str, orders: str,
                           output: str | None = None, **options) -> DataFrame:
     """Command-line form of the job: three ``.tbl`` paths (comma-separated lists allowed)."""
@@ -322,26 +330,23 @@ def run_shipping_priority(spark: SparkSession, lineitem: str, customer: str, ord
     return result
 
 
-def job_shipping_priority(spark: SparkSession, tables_dir: str, output: str | None = None,
-                          fail_on_bad_date: bool = False) -> DataFrame:
-    """The whole job over the three extract tables; writes to ``output`` when given."""
-    result = shipping_priority_from_lines(
+def job_shipping_priority(spark: SparkSession, tables_dir: str, output: str | None = None, **options) -> DataFrame:
+    """The whole job over the three extract tables.
+
+    Writes pipe-delimited result lines to ``output``, by default a new folder in
+    shared scratch, and returns the rows written there. ``options`` are those of
+    :func:`shipping_priority_from_lines`.
+    """
+    output = output or scratch_dir(spark, "shipping-priority")
+    write_result(shipping_priority_from_lines(
         extract_lines(spark, tables_dir, "lineitem"), extract_lines(spark, tables_dir, "customer"),
-        extract_lines(spark, tables_dir, "orders"), fail_on_bad_date=fail_on_bad_date)
-    if output:
-        write_result(result, output)
-    return result
+        extract_lines(spark, tables_dir, "orders"), **options), output)
+    return read_result(spark, output)
 
 
-def job_shipping_priority_unfiltered(spark: SparkSession, tables_dir: str,
-                                     output: str | None = None) -> DataFrame:
+def job_shipping_priority_unfiltered(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
     """The job with the segment and date filters off; dates are never parsed."""
-    result = shipping_priority_from_lines(
-        extract_lines(spark, tables_dir, "lineitem"), extract_lines(spark, tables_dir, "customer"),
-        extract_lines(spark, tables_dir, "orders"), filters=False)
-    if output:
-        write_result(result, output)
-    return result
+    return job_shipping_priority(spark, tables_dir, output, filters=False)
 
 
 def job_shipping_priority_top10(spark: SparkSession, tables_dir: str, n: int = 10) -> DataFrame:
@@ -385,45 +390,58 @@ def job_invalid_line_report(spark: SparkSession, tables_dir: str,
 
 # --- typed loads -------------------------------------------------------------------
 
-def load_table(lines: DataFrame, layout: tbl.Layout, table_out: str | None = None,
-               quarantine_out: str | None = None) -> DataFrame:
-    """Typed rows of all columns from extract lines; malformed lines quarantined.
+#: A line is held to its whole layout in a typed load: exact width, numbers, money and dates.
+STRICT = dict(check_dates=True, exact_width=True, strip_cr=True)
+
+
+def extract_rows(spark: SparkSession, tables_dir: str, layout: tbl.Layout, keep: tuple[str, ...] = ()) -> DataFrame:
+    """The valid lines of an extract as typed rows, without storing them."""
+    return tbl.scan_lines(extract_lines(spark, tables_dir, layout.table), layout, keep=keep, **STRICT)
+
+
+def load_table(lines: DataFrame, layout: tbl.Layout, output: str) -> DataFrame:
+    """Load extract lines into a typed table under ``output``, and quarantine the malformed ones there.
 
     One trailing CR is dropped; a line needs exactly the layout's pieces (or
     one more, empty, from a trailing pipe), integer keys, money with at most
-    two decimals and strict dates. Both outputs are map-only passes over the
-    same lines, so no shuffle is involved and either can be rerun alone.
+    two decimals and strict dates. Every line is parsed once, in one job that
+    replaces both outputs: rows go to ``output/outcome=loaded``, and rejected
+    lines with their reason to ``output/outcome=rejected``, with ``line_id``
+    and ``src_file`` where the input has them. Returns the loaded rows.
     """
-    options = dict(check_dates=True, exact_width=True, strip_cr=True)
-    typed = tbl.scan_lines(lines, layout, **options)
-    if quarantine_out:
-        keep = [c for c in ("line_id", "src_file", "value") if c in lines.columns]
-        bad = tbl.invalid_lines(lines.select(*keep), layout, **options)
-        bad.write.mode("overwrite").parquet(quarantine_out)
-    if table_out:
-        typed.write.mode("overwrite").parquet(table_out)
-    return typed
-
-
-def load_lineitem_table(spark: SparkSession, tables_dir: str, table_out: str | None = None,
-                        quarantine_out: str | None = None) -> DataFrame:
-    """Line item extract lines as a typed table of all sixteen columns."""
-    return load_table(extract_lines(spark, tables_dir, "lineitem"), tbl.LINEITEM_ALL,
-                      table_out, quarantine_out)
-
-
-def load_orders_table(spark: SparkSession, tables_dir: str, table_out: str | None = None,
-                      quarantine_out: str | None = None) -> DataFrame:
-    """Order extract lines as a typed table of all nine columns."""
-    return load_table(extract_lines(spark, tables_dir, "orders"), tbl.ORDERS_ALL,
-                      table_out, quarantine_out)
-
-
-def load_customer_table(spark: SparkSession, tables_dir: str, table_out: str | None = None,
-                        quarantine_out: str | None = None) -> DataFrame:
-    """Customer extract lines as a typed table of all eight columns."""
-    return load_table(extract_lines(spark, tables_dir, "customer"), tbl.CUSTOMER_ALL,
-                      table_out, quarantine_out)
+    origin = [c for c in ("line_id", "src_file", "value") if c in lines.columns]
+    rejected = F.col("reason").isNotNull()
+    parsed = tbl.classify_lines(lines.select(*origin), layout, **STRICT)
+    parsed.select(*[f.name for f in layout.fields], *[F.when(rejected, F.col(c)).alias(c) for c in origin], "reason",
+                  F.when(rejected, "rejected").otherwise("loaded").alias("outcome")
+                  ).write.mode("overwrite").partitionBy("outcome").parquet(output)
+    schema = parsed.select(*[f.name for f in layout.fields]).schema.add("outcome", "string")
+    return lines.sparkSession.read.schema(schema).parquet(output).where("outcome = 'loaded'").drop("outcome")
+
+
+def rejected_lines(spark: SparkSession, output: str) -> DataFrame:
+    """The lines that :func:`load_table` put into quarantine under ``output``, with their reason."""
+    schema = "line_id long, src_file string, value string, reason string, outcome string"
+    return spark.read.schema(schema).parquet(output).where("outcome = 'rejected'").drop("outcome")
+
+
+def _load_extract(spark: SparkSession, tables_dir: str, layout: tbl.Layout, output: str | None) -> DataFrame:
+    return load_table(extract_lines(spark, tables_dir, layout.table), layout, output or scratch_dir(spark, f"{layout.table}-load"))
+
+
+def load_lineitem_table(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
+    """Line item extract lines loaded into a typed table of all sixteen columns."""
+    return _load_extract(spark, tables_dir, tbl.LINEITEM_ALL, output)
+
+
+def load_orders_table(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
+    """Order extract lines loaded into a typed table of all nine columns."""
+    return _load_extract(spark, tables_dir, tbl.ORDERS_ALL, output)
+
+
+def load_customer_table(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
+    """Customer extract lines loaded into a typed table of all eight columns."""
+    return _load_extract(spark, tables_dir, tbl.CUSTOMER_ALL, output)
 
 
 _INT = "regexp_full_match({x}, '[+-]?[0-9]+') AND TRY_CAST({x} AS BIGINT) IS NOT NULL"

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from batchkit.session import scratch_dir
+
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Read ``<tables_dir>/<name>.parquet``; columns are pruned by the plan."""
@@ -34,3 +36,14 @@ def stream_table(spark: SparkSession, tables_dir: str, name: str,
     if fs.getFileStatus(hpath).isDirectory():
         return reader.parquet(path)
     return reader.option("pathGlobFilter", f"{name}.parquet").parquet(tables_dir.rstrip("/"))
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` to shared scratch space and return it as read from there.
+
+    For results that several steps use: they are computed once, and a lost
+    executor only causes files to be read again.
+    """
+    path = scratch_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -97,14 +97,22 @@ def test_lineitem_scan_equals_brute_force_parse(spark):
 def test_typed_customer_load_rules(spark, tmp_path):
     values = ["1|n|a|3|p|-1.25|AUTOMOBILE |c|", "2|n|a|3|p|1.255|X|c|", "3|n|a|3|p|1|X|c\r",
               "4|n|a|3|p|1|X|c|extra|", "5|n|a|3|p|1|X|c||", "6|n|a|x|p|1|X|c|"]
-    out, bad = str(tmp_path / "t"), str(tmp_path / "q")
+    out = str(tmp_path / "t")
     typed = tbl.scan_lines(lines(spark, values), tbl.CUSTOMER_ALL, check_dates=True,
                            exact_width=True, strip_cr=True)
     got = sorted((r.c_custkey, r.c_acctbal, r.c_mktsegment, r.c_comment) for r in typed.collect())
     assert got == [(1, Decimal("-1.25"), "AUTOMOBILE ", "c"), (3, Decimal("1.00"), "X", "c")]
-    sp.load_table(lines(spark, values), tbl.CUSTOMER_ALL, out, bad)
-    assert spark.read.parquet(out).count() == 2
-    assert sorted(r.line_id for r in spark.read.parquet(bad).collect()) == [1, 3, 4, 5]
+    for _ in range(2):
+        loaded = sp.load_table(lines(spark, values), tbl.CUSTOMER_ALL, out)
+        assert loaded.schema.names == typed.schema.names
+        assert sorted(map(tuple, loaded.collect())) == sorted(map(tuple, typed.collect()))
+    rejected = sorted((r.line_id, r.value, r.reason) for r in sp.rejected_lines(spark, out).collect())
+    assert rejected == [(i, values[i], reason) for i, reason in [(1, "number"), (3, "long"), (4, "long"), (5, "number")]]
+
+
+def test_a_load_without_rejected_lines_has_an_empty_quarantine(spark, tmp_path):
+    assert sp.load_table(lines(spark, ["1|n|a|3|p|1|X|c|"]), tbl.CUSTOMER_ALL, str(tmp_path)).count() == 1
+    assert sp.rejected_lines(spark, str(tmp_path)).collect() == []
 
 
 def test_typed_lineitem_load_keeps_dates_and_decimals(spark):

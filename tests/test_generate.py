@@ -126,7 +126,7 @@ def test_generate_job_writes_tbl_lines(spark, tmp_path):
     for name, layout in [("lineitem", tbl.LINEITEM_ALL), ("orders", tbl.ORDERS_ALL),
                          ("customer", tbl.CUSTOMER_ALL)]:
         lines = tbl.read_lines(spark, str(tmp_path / name))
-        assert load_table(lines, layout).count() == counts[name]
+        assert load_table(lines, layout, str(tmp_path / f"{name}-loaded")).count() == counts[name]
     quantities = {r.value.split("|")[4] for r in spark.read.text(str(tmp_path / "lineitem")).collect()}
     assert quantities <= {str(q) for q in range(1, 51)}
 
