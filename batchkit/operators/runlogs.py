@@ -11,7 +11,7 @@ per-run results join the runs table on the same key.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from batchkit.functions.parse import parse_long
@@ -126,3 +126,47 @@ def recovery_overhead(by_setting: DataFrame) -> DataFrame:
     return joined.select("job", "mode", "kill_frequency", "timed", "mean_runtime_ms",
                          "baseline_runtime_ms",
                          (F.col("mean_runtime_ms") / F.col("baseline_runtime_ms")).alias("slowdown"))
+
+
+def run_attempts(logs: DataFrame) -> DataFrame:
+    """One row per attempt of a run: when it started and ended, what ended it, and how long it took.
+
+    ``logs`` also needs ``logged_at``. A submission opens attempt 1, and a
+    restart the attempt it names. An attempt ends as ``failed`` by the task
+    failure that names it; the run's last one otherwise ends as the run does,
+    ``finished`` or ``aborted``. Without such a line it is ``open``. Where
+    several lines open or end an attempt, the one of smallest ``line_no``
+    counts, so repeated and unordered lines change nothing.
+
+    Lines are combined before the shuffle, and afterwards a run has one row for
+    each attempt, however long its log is.
+    """
+    line = F.col("line")
+    failure = r"task ([+-]?[0-9]+) of attempt ([+-]?[0-9]+) failed: "
+    restarted = F.regexp_extract(line, r"\(attempt ([+-]?[0-9]+) of ", 1).try_cast("long")
+    opened = F.when(line.startswith("Submitted job"), F.lit(1).cast("long")).when(line.startswith("Restarting job"), restarted)
+    failed = F.regexp_extract(line, failure, 2).try_cast("long")
+    task = F.regexp_extract(line, failure, 1).try_cast("long")
+    ended = F.when(line == "Execution complete", "finished").when(line.contains("Job aborted with an error"), "aborted")
+
+    def event(attempt: Column, outcome: Column, task: Column) -> Column:
+        return F.struct(attempt.alias("attempt"), outcome.alias("outcome"), task.alias("task"))
+
+    no_number = F.lit(None).cast("long")
+    events = F.array(F.when(opened.isNotNull(), event(opened, F.lit("started"), no_number)),
+                     F.when(failed.isNotNull() & task.isNotNull(), event(failed, F.lit("failed"), task)),
+                     F.when(ended.isNotNull(), event(no_number, ended, no_number)))
+    found = logs.select("run_id", "line_no", "logged_at", F.explode(F.array_compact(events)).alias("event"))
+    moment = F.struct("line_no", "logged_at", "event.outcome", "event.task")
+    opening = F.col("event.outcome") == "started"
+    per_attempt = found.groupBy("run_id", F.col("event.attempt").alias("attempt")).agg(
+        F.min(F.when(opening, moment)).alias("start"), F.min(F.when(~opening, moment)).alias("end"))
+    run = Window.partitionBy("run_id")
+    last = F.col("attempt") == F.max("attempt").over(run)
+    run_end = F.min(F.when(F.col("attempt").isNull(), F.col("end"))).over(run)
+    whole = per_attempt.withColumn("end", F.coalesce("end", F.when(last, run_end))).where("attempt is not null")
+    started, stopped = F.col("start.logged_at"), F.col("end.logged_at")
+    seconds = (stopped - started).cast("interval second").cast("decimal(20,6)")
+    return whole.select("run_id", "attempt", started.alias("started_at"), stopped.alias("ended_at"),
+                        F.coalesce("end.outcome", F.lit("open")).alias("outcome"), F.col("end.task").alias("failed_task"),
+                        (seconds * 1_000_000).cast("long").alias("duration_us"))

@@ -10,7 +10,7 @@ from batchkit.operators import runlogs as rl
 from batchkit.operators import stats
 from batchkit.session import scratch_dir
 from batchkit.sinks import text as sinks
-from batchkit.tables import read_table
+from batchkit.tables import read_table, stored
 
 _RUNTIME_SQL = ("CASE WHEN regexp_full_match(coalesce(string_split(line, ' ')[3], ''), '[+-]?[0-9]+') "
                 "THEN TRY_CAST(string_split(line, ' ')[3] AS BIGINT) END")
@@ -110,11 +110,21 @@ def extract_job_runtime(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rl.extract_job_runtime(_logs(spark, tables_dir))
 
 
-def job_run_runtimes(spark: SparkSession, tables_dir: str) -> DataFrame:
+def run_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per run: job, runtime in ms (or null) and args."""
     return rl.run_runtimes(_runs(spark, tables_dir), _logs(spark, tables_dir))
 
 
+def job_run_runtimes(spark: SparkSession, tables_dir: str, record: str | None = None) -> DataFrame:
+    """The run table, also appended to the ``job;runtime;args`` record at ``record``.
+
+    The record grows with every call; by default it is a new one in shared scratch.
+    """
+    runtimes = stored(run_table(spark, tables_dir), "run-table")
+    append_run_records(runtimes, record or scratch_dir(spark, "run-records"))
+    return runtimes
+
+
 def run_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each run classified as finished, failed, unknown or missing its log."""
     return rl.run_outcomes(_runs(spark, tables_dir), _logs(spark, tables_dir))
@@ -127,7 +137,7 @@ def run_restart_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def runtime_by_setting(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The sweep's result: runtime statistics per job, mode and kill frequency."""
-    return rl.runtime_by_setting(job_run_runtimes(spark, tables_dir))
+    return rl.runtime_by_setting(run_table(spark, tables_dir))
 
 
 def recovery_overhead_by_setting(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -150,21 +160,12 @@ def sink_append_delimited(spark: SparkSession, tables_dir: str, target: str | No
                           times: int = 2) -> DataFrame:
     """Run records appended ``times`` times to an initially empty target, read back."""
     target = target or scratch_dir(spark, "run-records")
-    runtimes = job_run_runtimes(spark, tables_dir)
+    runtimes = run_table(spark, tables_dir)
     for _ in range(times):
         append_run_records(runtimes, target)
     return sinks.read_lines_back(spark, target)
 
 
-def job_run_runtimes_recorded(spark: SparkSession, tables_dir: str,
-                              record: str | None = None) -> DataFrame:
-    """The run table, also appended to the ``;``-separated record at ``record``."""
-    runtimes = job_run_runtimes(spark, tables_dir)
-    if record:
-        append_run_records(runtimes, record)
-    return runtimes
-
-
 def agg_summary_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Count, mean and total of ``events.value``."""
     return stats.summary_stats(read_table(spark, tables_dir, "events"), "value")
@@ -254,3 +255,44 @@ def outcomes_by_setting(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.count(F.lit(1)).alias("runs"), runs_with("finished"), runs_with("failed"),
         runs_with("unknown"), runs_with("no_log"))
     return per_setting.withColumn("failed_share", F.col("failed") / F.col("runs"))
+
+
+# Reference SQL (DuckDB): every attempt of every run with what ended it.
+RUN_ATTEMPTS_SQL = """
+WITH lines AS (SELECT DISTINCT run_id, line_no, logged_at, line FROM job_logs),
+opened AS (
+  SELECT run_id, attempt, min_by(logged_at, line_no) AS started_at
+  FROM (SELECT *, CASE WHEN starts_with(line, 'Submitted job') THEN 1
+                       WHEN starts_with(line, 'Restarting job')
+                       THEN TRY_CAST(regexp_extract(line, '\\(attempt ([+-]?[0-9]+) of ', 1) AS BIGINT) END AS attempt
+        FROM lines)
+  WHERE attempt IS NOT NULL GROUP BY run_id, attempt),
+failed AS (
+  SELECT run_id, attempt, min_by(logged_at, line_no) AS ended_at, min_by(task, line_no) AS task
+  FROM (SELECT *, TRY_CAST(regexp_extract(line, 'task ([+-]?[0-9]+) of attempt ([+-]?[0-9]+) failed: ', 2) AS BIGINT) AS attempt,
+               TRY_CAST(regexp_extract(line, 'task ([+-]?[0-9]+) of attempt ([+-]?[0-9]+) failed: ', 1) AS BIGINT) AS task
+        FROM lines)
+  WHERE attempt IS NOT NULL AND task IS NOT NULL GROUP BY run_id, attempt),
+ended AS (
+  SELECT run_id, min_by(logged_at, line_no) AS ended_at,
+         min_by(CASE WHEN line = 'Execution complete' THEN 'finished' ELSE 'aborted' END, line_no) AS outcome
+  FROM lines WHERE line = 'Execution complete' OR contains(line, 'Job aborted with an error') GROUP BY run_id),
+attempts AS (
+  SELECT *, max(attempt) OVER (PARTITION BY run_id) AS last
+  FROM (SELECT run_id, attempt FROM opened UNION SELECT run_id, attempt FROM failed)),
+whole AS (
+  SELECT a.run_id, a.attempt, o.started_at, f.task AS failed_task,
+         CASE WHEN f.attempt IS NOT NULL THEN f.ended_at WHEN a.attempt = a.last THEN e.ended_at END AS ended_at,
+         CASE WHEN f.attempt IS NOT NULL THEN 'failed' WHEN a.attempt = a.last AND e.run_id IS NOT NULL THEN e.outcome
+              ELSE 'open' END AS outcome
+  FROM attempts a LEFT JOIN opened o USING (run_id, attempt) LEFT JOIN failed f USING (run_id, attempt)
+  LEFT JOIN ended e USING (run_id))
+SELECT run_id, attempt, started_at, ended_at, outcome, failed_task,
+       epoch_us(ended_at) - epoch_us(started_at) AS duration_us
+FROM whole
+"""
+
+
+def job_run_attempts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The timeline of every benchmark run: one row for each attempt, with what ended it."""
+    return rl.run_attempts(_logs(spark, tables_dir))

@@ -66,7 +66,7 @@ def test_records_append_and_read_back(spark, tmp_path):
     (rp.runtime_by_setting, rp.RUNTIME_BY_SETTING_SQL), (rp.agg_summary_stats, rp.VALUE_SUMMARY_SQL),
     (rp.restarts_by_setting, rp.RESTARTS_BY_SETTING_SQL),
     (rp.recovery_overhead_by_setting, rp.RECOVERY_OVERHEAD_SQL),
-    (rp.outcomes_by_setting, rp.OUTCOMES_BY_SETTING_SQL),
+    (rp.outcomes_by_setting, rp.OUTCOMES_BY_SETTING_SQL), (rp.job_run_attempts, rp.RUN_ATTEMPTS_SQL),
 ])
 def test_matches_reference_sql(spark, scale, fn, sql):
     assert_matches_sql(fn(spark, tables(scale)), sql, tables(scale))
@@ -117,3 +117,20 @@ def test_recovery_overhead_by_hand(spark):
     assert got == {("q3", "BATCH", None): 1.0, ("q3", "BATCH", 10): 2.5, ("q3", None, None): 1.0,
                    ("q3", None, 5): 1.5, ("text", "PIPELINED", 20): None,
                    ("text", "PIPELINED", None): 1.0}
+
+
+def test_attempts_of_repeated_missing_and_unordered_lines(spark):
+    """Log lines invented for the test."""
+    fail = "9: task {} of attempt {} failed: boom"
+    logs = [(1, 4, 40, "Restarting job x (attempt 2 of 9)"), (1, 2, 20, "Submitted job x"), (1, 2, 20, "Submitted job x"),
+            (1, 3, 30, fail.format(6, 1)), (1, 5, 45, fail.format(1, 1)), (1, 6, 60, "Execution complete"), (1, 7, 70, "Job aborted with an error"),
+            (2, 1, 10, "Submitted job y"), (2, 2, 20, fail.format(3, 2)), (2, 3, 30, "Execution complete"),
+            (3, 1, 10, "Restarting job z (attempt x of 9)"), (3, 2, 20, "Execution complete"), (3, 3, 30, "submitted job z"),
+            (4, 1, 10, "Submitted job w"), (4, 2, 30, "Job aborted with an error: gone"), (5, 1, 10, "Submitted job v"), (5, 2, 20, "Execution complete ")]
+    rows = spark.createDataFrame(logs, "run_id long, line_no int, at int, line string").selectExpr(
+        "run_id", "line_no", "timestamp_ntz'2020-01-01 00:00:00' + make_dt_interval(0, 0, 0, at / 4.0) as logged_at", "line")
+    got = sorted((r.run_id, r.attempt, r.outcome, r.failed_task, r.duration_us, r.started_at is None, r.ended_at is None)
+                 for r in rl.run_attempts(rows.repartition(4)).collect())
+    assert got == [(1, 1, "failed", 6, 2_500_000, False, False), (1, 2, "finished", None, 5_000_000, False, False),
+                   (2, 1, "open", None, None, False, True), (2, 2, "failed", 3, None, True, False),
+                   (4, 1, "aborted", None, 5_000_000, False, False), (5, 1, "open", None, None, False, True)]
