@@ -19,10 +19,11 @@ from pyspark.sql import functions as F
 from batchkit.functions import text as tx
 from batchkit.functions.render import tuple_text
 from batchkit.operators import text_counts as tc
+from batchkit.operators.weighted_text import weighted_text
 from batchkit.session import new_run_id, scratch_dir
 from batchkit.sinks import text as sinks
 from batchkit.sources.text_files import input_list, read_inputs
-from batchkit.tables import read_table
+from batchkit.tables import read_table, stored
 
 # DuckDB lower-cases U+0130 to a plain 'i'; Unicode's default full mapping
 # (used by Spark) gives 'i' followed by U+0307. The SQL below applies that
@@ -190,23 +191,56 @@ def replicate_rows(spark: SparkSession, tables_dir: str, factor: int = 3) -> Dat
     return copies.select("line_id", F.col("copy_no").cast("int"), "path", "value")
 
 
-def job_text_line_counts(spark: SparkSession, tables_dir: str, factor: int = 1) -> DataFrame:
-    """Line branch of the text job: lines per input path, times the factor."""
-    return tc.line_counts(_lines(spark, tables_dir), "path", factor)
+def _write_line_counts(counts: DataFrame, prefix: str | None, run_id: str | None) -> str:
+    root = sinks.per_input_root(prefix or scratch_dir(counts.sparkSession, "line-counter"), run_id)
+    sinks.write_per_input(counts, "path", tuple_text([F.col("path"), F.col("line_count")]), root)
+    return root
 
 
-def job_text_word_counts(spark: SparkSession, tables_dir: str, factor: int = 1) -> DataFrame:
-    """Word branch of the text job: occurrences of each word per input path."""
-    return tc.word_counts(_lines(spark, tables_dir), "path", "value", factor)
+def _write_word_counts(counts: DataFrame, prefix: str | None, run_id: str | None) -> str:
+    root = sinks.per_input_root(prefix or scratch_dir(counts.sparkSession, "word-counter"), run_id)
+    sinks.write_per_input(counts, "path", word_count_line(), root)
+    return root
+
+
+def read_line_counts(spark: SparkSession, root: str) -> DataFrame:
+    """``(path, line_count)`` from the ``(path,count)`` lines under ``root``."""
+    count = F.regexp_extract("line", r"(?s),([0-9]+)\)\z", 1).cast("long")
+    return sinks.read_per_input_back(spark, root, "path").select("path", count.alias("line_count"))
+
+
+def read_word_counts(spark: SparkSession, root: str) -> DataFrame:
+    """``(path, word, count)`` from the ``word count`` lines under ``root``."""
+    pieces = F.split("line", " ")
+    return sinks.read_per_input_back(spark, root, "path").select(
+        "path", F.get(pieces, 0).alias("word"), F.get(pieces, 1).cast("long").alias("count"))
+
+
+def job_text_line_counts(spark: SparkSession, tables_dir: str, factor: int = 1, prefix: str | None = None,
+                         run_id: str | None = None) -> DataFrame:
+    """Line branch of the text job: lines per input path, times the factor.
+
+    Written as ``(path,count)`` lines, each path in its own folder under
+    ``<prefix>--<run id>``, by default in shared scratch, and returned as read
+    from there.
+    """
+    counts = tc.line_counts(_lines(spark, tables_dir), "path", factor)
+    return read_line_counts(spark, _write_line_counts(counts, prefix, run_id))
+
+
+def job_text_word_counts(spark: SparkSession, tables_dir: str, factor: int = 1, prefix: str | None = None,
+                         run_id: str | None = None) -> DataFrame:
+    """Word branch of the text job: occurrences of each word per input path, written and returned likewise."""
+    counts = tc.word_counts(_lines(spark, tables_dir), "path", "value", factor)
+    return read_word_counts(spark, _write_word_counts(counts, prefix, run_id))
 
 
 def job_text_counts_exploded(spark: SparkSession, tables_dir: str, factor: int = 3) -> DataFrame:
-    """Both counters with every line replicated ``factor`` times, as one table."""
-    lines = _lines(spark, tables_dir)
-    line_rows = tc.line_counts(lines, "path", factor).select(
+    """Both counters with every line replicated ``factor`` times, written apart and returned as one table."""
+    line_rows = job_text_line_counts(spark, tables_dir, factor).select(
         "path", F.lit("lines").alias("kind"), F.lit(None).cast("string").alias("word"),
         F.col("line_count").alias("count"))
-    word_rows = tc.word_counts(lines, "path", "value", factor).select(
+    word_rows = job_text_word_counts(spark, tables_dir, factor).select(
         "path", F.lit("word").alias("kind"), "word", "count")
     return line_rows.unionByName(word_rows)
 
@@ -216,6 +250,13 @@ def word_count_all_inputs(spark: SparkSession, tables_dir: str) -> DataFrame:
     return tc.word_frequencies(_lines(spark, tables_dir), "path", "value")
 
 
+def gen_weighted_text(spark: SparkSession, tables_dir: str, seed: int = 11) -> DataFrame:
+    """Stand-in text for every line: as many words, each as frequent as in all inputs together."""
+    lines = _lines(spark, tables_dir).select("line_id", tx.words(F.col("value")).alias("words"))
+    weights = lines.select(F.explode("words").alias("word")).groupBy("word").agg(F.count("*").alias("weight"))
+    return weighted_text(lines.select("line_id", F.size("words").alias("words")), stored(weights, "word-weights"), seed=seed)
+
+
 def word_count_line(word_col: str = "word", count_col: str = "count"):
     """``word count`` text, one space between."""
     return F.concat_ws(" ", F.col(word_col), F.col(count_col).cast("string"))
@@ -232,11 +273,8 @@ def sink_space_delimited(spark: SparkSession, tables_dir: str, target: str | Non
 def sink_per_input(spark: SparkSession, tables_dir: str, prefix: str | None = None,
                    run_id: str | None = None) -> DataFrame:
     """Word counts written to one folder per input under ``prefix--<run id>``, read back."""
-    prefix = prefix or scratch_dir(spark, "word-counter")
-    root = sinks.per_input_root(prefix, run_id)
-    counts = job_text_word_counts(spark, tables_dir)
-    sinks.write_per_input(counts, "path", word_count_line(), root)
-    return sinks.read_per_input_back(spark, root, "path")
+    counts = tc.word_counts(_lines(spark, tables_dir), "path", "value")
+    return sinks.read_per_input_back(spark, _write_word_counts(counts, prefix, run_id), "path")
 
 
 def job_text_counts(spark: SparkSession, tables_dir: str, factor: int = 1,
@@ -250,14 +288,9 @@ def job_text_counts(spark: SparkSession, tables_dir: str, factor: int = 1,
     every written line with its counter (``lines`` or ``words``) and path.
     """
     run_id = run_id or new_run_id()
-    line_root = sinks.per_input_root(line_prefix or scratch_dir(spark, "line-counter"), run_id)
-    word_root = sinks.per_input_root(word_prefix or scratch_dir(spark, "word-counter"), run_id)
     lines = _lines(spark, tables_dir)
-    line_counts = tc.line_counts(lines, "path", factor)
-    sinks.write_per_input(line_counts, "path",
-                          tuple_text([F.col("path"), F.col("line_count")]), line_root)
-    word_counts = tc.word_counts(lines, "path", "value", factor)
-    sinks.write_per_input(word_counts, "path", word_count_line(), word_root)
+    line_root = _write_line_counts(tc.line_counts(lines, "path", factor), line_prefix, run_id)
+    word_root = _write_word_counts(tc.word_counts(lines, "path", "value", factor), word_prefix, run_id)
     written_lines = sinks.read_per_input_back(spark, line_root, "path")
     written_words = sinks.read_per_input_back(spark, word_root, "path")
     return (written_lines.select(F.lit("lines").alias("counter"), "path", "line")

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from batchkit.functions import text as tx
 from batchkit.operators import text_counts as tc
 from batchkit.plans import text as tp
+from batchkit.sources.text_files import read_inputs
 from tests.conftest import assert_matches_sql, tables
 
 A_TXT = ["Hello, hello WORLD_1", "", "don't Größe 1995-03-12|0.05"]
@@ -108,7 +109,34 @@ def test_replicate_rows_numbers_copies(spark):
 
 
 def test_replicated_counts_multiply_instead_of_copying(spark):
-    counts = tp.job_text_counts_exploded(spark, tables("sf0.01"))
-    plan = counts._jdf.queryExecution().executedPlan().toString()
-    assert "sequence(" not in plan and "Python" not in plan
-    assert "partial_count" in plan
+    lines = spark.read.parquet(f"{tables('sf0.01')}/text_inputs.parquet")
+    for counts in (tc.line_counts(lines, "path", 3), tc.word_counts(lines, "path", "value", 3)):
+        plan = counts._jdf.queryExecution().executedPlan().toString()
+        assert "sequence(" not in plan and "Python" not in plan
+        assert "partial_count" in plan
+
+
+def test_many_inputs_take_one_scan(spark, tmp_path):
+    """Names with special characters, nested inputs and repeated entries among hundreds of files."""
+    names = ["a b.txt", "p%41.txt", "q+r.txt", "é.txt", "k=v.txt", "x#y.txt", *[f"n{i}.txt" for i in range(300)]]
+    (tmp_path / "sub").mkdir()
+    for i, name in enumerate(names):
+        (tmp_path / "sub" / name).write_text(f"{i}\r\n")
+    entries = [str(tmp_path / "sub" / name) for name in names]
+    alone = read_inputs(spark, entries)
+    assert sorted((r.input_id, r.path, r.value) for r in alone.collect()) == [(i, entries[i], str(i)) for i in range(len(names))]
+    listed = read_inputs(spark, [*entries, str(tmp_path), f"file://{tmp_path}/sub/q*", entries[0]])
+    assert listed._jdf.queryExecution().executedPlan().toString().count("FileScan text") == 1
+    got = {}
+    for row in listed.collect():
+        got.setdefault(row.input_id, []).append(row.value)
+    first = len(entries)
+    assert sorted(got[first], key=int) == [str(i) for i in range(len(names))]
+    assert (got[first + 1], got[first + 2], got[1]) == (["2"], ["0"], ["1"])
+
+
+def test_an_input_that_is_missing_ends_the_job(spark, tmp_path):
+    (tmp_path / "a.txt").write_text("x")
+    for missing in ("b.txt", "b*.txt"):
+        with pytest.raises(Exception, match=r"b\.txt|b\*\.txt"):
+            read_inputs(spark, [f"{tmp_path}/a.txt", f"{tmp_path}/{missing}"]).collect()
