@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from batchkit.operators import preview as pv
 from batchkit.session import scratch_dir
 from batchkit.sinks import text as sinks
-from batchkit.tables import read_table
+from batchkit.tables import read_table, stored
 
 _PART_TEXT_SQL = ("concat_ws('|', p_partkey, coalesce(p_name, ''), coalesce(p_mfgr, ''), "
                   "coalesce(p_brand, ''), coalesce(p_type, ''), coalesce(CAST(p_size AS VARCHAR), ''), "
@@ -135,26 +135,17 @@ def job_part_preview_shared(spark: SparkSession, tables_dir: str) -> DataFrame:
                     "preview"))
 
 
-def previews_from_join_output(spark: SparkSession, join_out: str, *, needle: str = "a",
-                              buckets: int = 4, n: int = 5) -> DataFrame:
-    """Bucket previews computed from written join texts (part key = first field)."""
-    lines = sinks.read_lines_back(spark, join_out, "text")
-    keyed = lines.select(F.substring_index(F.col("text"), "|", 1).cast("bigint").alias("p_partkey"),
-                         "text")
-    return pv.bucket_previews(keyed, "p_partkey", "text", needle=needle, buckets=buckets, n=n)
-
-
 def run_part_preview(parts: DataFrame, partsupp: DataFrame, join_out: str,
                      preview_out: str) -> DataFrame:
     """The whole join job: all join texts to ``join_out``, four previews to one file.
 
-    The join runs once: its texts are written in parallel (overwriting), and
-    the previews are computed from that written output, so nothing is cached
-    and a lost executor only costs a re-read.
+    The join runs once and is stored with its key as a column; both outputs are
+    made from that, so a part's text may hold any character. A lost executor
+    only costs a re-read.
     """
-    spark = parts.sparkSession
-    sinks.write_lines(pv.join_part_partsupp(parts, partsupp), "text", join_out)
-    shown = previews_from_join_output(spark, join_out)
+    matches = stored(pv.join_part_partsupp(parts, partsupp), "part-matches")
+    sinks.write_lines(matches, "text", join_out)
+    shown = stored(pv.bucket_previews(matches, "p_partkey", "text"), "previews")
     sinks.write_single_file(shown.orderBy("bucket"), "preview", preview_out)
     return shown
 

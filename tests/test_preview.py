@@ -107,3 +107,16 @@ def test_numbering_spreads_one_repeated_text(spark):
     assert spread.select("_part").distinct().count() > 1
     same = sorted(r.seq for r in got.where("text = 'same'").collect())
     assert same == list(range(1, 3001))
+
+
+def test_part_texts_may_hold_line_feeds_and_bars(spark, tmp_path):
+    row = (5, "name a", "m", "b", "t", 1, "c", 9.5, "first\nsecond | third")
+    parts = spark.createDataFrame([row, (6, *row[1:])], "p_partkey long, p_name string, p_mfgr string, p_brand string, p_type string, "
+                                  "p_size int, p_container string, p_retailprice double, p_comment string")
+    partsupp = spark.createDataFrame([(5,), (5,), (7,)], "ps_partkey long")
+    shown = pp.run_part_preview(parts, partsupp, str(tmp_path / "all"), str(tmp_path / "previews"))
+    text = "5|name a|m|b|t|1|c|9.5|first\nsecond | third"
+    item = f"({text},{len(text)})"
+    assert {r.bucket: r.preview for r in shown.collect()} == {0: "[]", 1: f"[{item}, {item}]", 2: "[]", 3: "[]"}
+    written = [line for file in (tmp_path / "all").glob("part-*") for line in file.read_text().splitlines()]
+    assert sorted(written) == sorted(text.split("\n") * 2)
