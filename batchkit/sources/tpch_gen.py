@@ -72,7 +72,7 @@ INSTRUCTIONS = ["DELIVER IN PERSON", "COLLECT COD", "NONE", "TAKE BACK RETURN"]
 MODES = ["REG AIR", "AIR", "RAIL", "SHIP", "TRUCK", "MAIL", "FOB"]
 
 # Word pool for free text, by part of speech, from the TPC-H text grammar.
-NOUNS = ["foxes", "ideas", "theodolites", "pinto beans", "instructions", "dependencies",
+NOUNS = ["packages", "requests", "accounts", "deposits", "foxes", "ideas", "theodolites", "pinto beans", "instructions", "dependencies",
          "excuses", "platelets", "asymptotes", "courts", "dolphins", "multipliers",
          "sauternes", "warthogs", "frets", "dinos", "attainments", "somas", "Tiresias",
          "patterns", "forges", "braids", "hockey players", "frays", "warhorses", "dugouts",
@@ -86,7 +86,7 @@ VERBS = ["sleep", "wake", "are", "cajole", "haggle", "nag", "use", "boost", "aff
 ADJECTIVES = ["furious", "sly", "careful", "blithe", "quick", "fluffy", "slow", "quiet",
               "ruthless", "thin", "close", "dogged", "daring", "brave", "stealthy",
               "permanent", "enticing", "idle", "busy", "regular", "final", "ironic", "even",
-              "bold", "silent"]
+              "bold", "silent", "special", "pending", "express", "unusual"]
 ADVERBS = ["sometimes", "always", "never", "furiously", "slyly", "carefully", "blithely",
            "quickly", "fluffily", "slowly", "quietly", "ruthlessly", "thinly", "closely",
            "doggedly", "daringly", "bravely", "stealthily", "permanently", "enticingly",
@@ -99,6 +99,14 @@ PREPOSITIONS = ["about", "above", "according to", "across", "after", "against",
                 "into", "near", "of", "on", "outside", "over", "past", "since", "through",
                 "throughout", "to", "toward", "under", "until", "up", "upon", "without",
                 "with", "within"]
+# How often a word is drawn against one that isn't listed here, after the TPC-H word distributions.
+WORD_WEIGHTS = {
+    "packages": 40, "requests": 40, "accounts": 40, "deposits": 40, "foxes": 20, "ideas": 20, "theodolites": 20, "pinto beans": 20,
+    "instructions": 20, "dependencies": 10, "excuses": 10, "platelets": 10, "asymptotes": 10, "courts": 5, "dolphins": 5,
+    "sleep": 20, "wake": 20, "are": 20, "cajole": 20, "haggle": 20, "nag": 10, "use": 10, "boost": 10, "affix": 5, "detect": 5, "integrate": 5,
+    "regular": 50, "final": 40, "ironic": 40, "even": 30, "bold": 20, "silent": 10, "special": 20, "pending": 20, "express": 20, "unusual": 20,
+    "furiously": 50, "slyly": 50, "carefully": 50, "blithely": 40, "quickly": 30, "fluffily": 20,
+    "about": 50, "above": 50, "according to": 50, "across": 50, "after": 50, "against": 40, "along": 40, "among": 30, "around": 30, "at": 50}
 # Sentence shape: which word list each position of a sentence draws from.
 SENTENCE = [ADJECTIVES, NOUNS, ADVERBS, VERBS, PREPOSITIONS, ADJECTIVES, NOUNS]
 
@@ -130,8 +138,10 @@ def check_parameters(scale: float, slices: int, parallelism: int | None = None)
 
 
 def free_text(seed: int, tag: str, key: list[Column], min_len: int, max_len: int) -> Column:
-    """Words from the pool in sentence order, cut to a length in ``min_len..max_len``."""
-    lists = F.array(*[F.array(*[F.lit(w) for w in words]) for words in SENTENCE])
+    """Words from the pool in sentence order, by their weights, cut to a length in ``min_len..max_len``."""
+    # Constant arrays, in which a word stands as often as its weight says.
+    lists = F.array(*[F.flatten(F.array(*[F.array_repeat(F.lit(w), F.lit(WORD_WEIGHTS.get(w, 1))) for w in words]))
+                      for words in SENTENCE])
     shape = len(SENTENCE)
     n_words = max_len // 3 + 2
 

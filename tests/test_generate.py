@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -133,3 +134,14 @@ def test_generate_job_writes_tbl_lines(spark, tmp_path):
 
 def test_scale_follows_the_tables(spark):
     assert pg.gen_customer(spark, tables("sf0.001")).count() == 150
+
+
+def test_comment_words_follow_their_weights(spark):
+    """The first word of a comment is an adjective; longer ones than the shortest comment aren't cut."""
+    texts = [r.o_comment for r in gen.orders(spark, 0.02, 3).select("o_comment").collect()]
+    total = sum(gen.WORD_WEIGHTS.get(w, 1) for w in gen.ADJECTIVES)
+    counts = Counter(text.split(" ")[0] for text in texts)
+    assert counts.keys() <= set(gen.ADJECTIVES)
+    for word in gen.ADJECTIVES:
+        expected = len(texts) * gen.WORD_WEIGHTS.get(word, 1) / total
+        assert abs(counts[word] - expected) <= 6 * expected ** 0.5 + 6, word
