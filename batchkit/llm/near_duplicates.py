@@ -34,9 +34,10 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from batchkit.llm.components import connected_components
-from batchkit.llm.tables import written
+from batchkit.llm.tables import fresh_name, written
 from batchkit.llm.words import Words, hash_words, mix, runs_of, slices
 from batchkit.tables import read_table
 
@@ -45,6 +46,8 @@ CHUNK_PLACES = 6
 SIGNATURE_BITS = 16
 #: Buckets of up to so many classes are compared pair by pair.
 _FEW = 12
+#: Up to so many whole-number ids are sent to every task.
+_MOST_SENT_IDS = 1 << 20
 
 
 def shingle_hashes(words: Words, length: int) -> tuple[np.ndarray, np.ndarray]:
@@ -120,9 +123,9 @@ def bucket_keys(signatures: np.ndarray) -> np.ndarray:
 
 
 def shingle_sets(docs: DataFrame, shingle: int, *, keep: str) -> DataFrame:
-    """Shingle sets of ``docs(doc_id, text)``.
+    """Shingle sets of ``docs(doc_id, text)``, which also has a ``digest`` of the text for ``keep='ids'``.
 
-    ``keep='ids'`` gives ``(doc_id, n_shingles, class, signature)``;
+    ``keep='ids'`` gives ``(doc_id, digest, n_shingles, class, signature)``;
     ``keep='sets'`` gives ``(class, n_shingles, shingles)``. ``class`` is equal
     for equal sets and null for an empty one.
     """
@@ -139,11 +142,12 @@ def shingle_sets(docs: DataFrame, shingle: int, *, keep: str) -> DataFrame:
                 packed = np.zeros((len(sizes), CHUNKS * CHUNK_PLACES), "<u2")
                 packed[sizes > 0] = _signatures(hashes, offsets)
                 signatures = pa.array([row.tobytes() for row in packed], pa.binary())
-                yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(sizes), classes, signatures],
-                                                 ["doc_id", "n_shingles", "class", "signature"])
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column("doc_id"), batch.column("digest"), pa.array(sizes), classes, signatures],
+                    ["doc_id", "digest", "n_shingles", "class", "signature"])
 
     schema = ("class long, n_shingles long, shingles array<long>" if keep == "sets"
-              else f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, n_shingles long, class long, signature binary")
+              else f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, digest long, n_shingles long, class long, signature binary")
     return docs.mapInArrow(run, schema)
 
 
@@ -172,7 +176,7 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 
 
 def near_duplicates(docs: DataFrame, *, shingle: int = 5, percent: int = 80) -> DataFrame:
-    """Link documents whose shingle sets have a Jaccard similarity of ``percent`` or more.
+    """Link documents whose shingle sets have a Jaccard similarity of ``percent`` or more, 80 at least.
 
     ``docs`` needs ``doc_id`` and ``text``; other columns are ignored. Returns
     ``(doc_id, n_shingles, component_id, kept)``, a row for each row of
@@ -182,7 +186,22 @@ def near_duplicates(docs: DataFrame, *, shingle: int = 5, percent: int = 80) ->
     A document without words, or without a ``doc_id``, is linked with nothing
     and kept. Rows that repeat a ``doc_id`` are compared like others.
     """
-    docs = docs.select("doc_id", "text")
+    component = F.when(F.col("doc_id").isNotNull(), F.coalesce("first.doc_id", "doc_id"))
+    return _grouped_rows(docs, shingle, percent).select(
+        "doc_id", "n_shingles", component.alias("component_id"),
+        F.coalesce(component == F.col("doc_id"), F.lit(True)).alias("kept"))
+
+
+def _grouped_rows(docs: DataFrame, shingle: int, percent: int) -> DataFrame:
+    """``(doc_id, digest, n_shingles, class, first)`` for each row of ``docs``.
+
+    ``first`` has the smallest ``doc_id`` of the row's group and the class of the
+    text it stands for, since a ``doc_id`` may repeat with other texts. It is
+    null for rows that are linked with nothing by rule.
+    """
+    if percent < 80:
+        raise ValueError("signatures are cut for similarities of 80 percent or more")
+    docs = docs.select("doc_id", "text", F.xxhash64("text").alias("digest"))
     sketches = written(shingle_sets(docs, shingle, keep="ids"), "sketches")
     linkable = sketches.where("class is not null and doc_id is not null")
     classes = linkable.groupBy("class").agg(F.min("doc_id").alias("doc_id"), F.min("n_shingles").alias("n_shingles"),
@@ -193,40 +212,54 @@ def near_duplicates(docs: DataFrame, *, shingle: int = 5, percent: int = 80) ->
     met_most = members.groupBy("class").agg(F.sum("n").alias("meets"))
     members = written(members.join(met_most, "class"), "members")
     met = members.select("class").distinct()
-    needed = classes.select("class", "doc_id").join(met, "class").select("doc_id").distinct()
+    firsts = written(classes.select("class", "doc_id", "n_shingles").join(met, "class"), "first-documents")
+    needed = firsts.select("doc_id").distinct()
+    if isinstance(docs.schema["doc_id"].dataType, IntegralType) and firsts.count() <= _MOST_SENT_IDS:
+        needed = F.broadcast(needed)  # so that texts needn't be shuffled
     sets = written(shingle_sets(docs.join(needed, "doc_id", "left_semi"), shingle, keep="sets")
                    .join(met, "class", "left_semi").dropDuplicates(["class"]), "shingles")
-    sizes = sets.select("class", "n_shingles")
 
     links, components = None, None
     for candidates in (_with_leader, _with_second_leader, _with_rest):
         pairs = candidates(_in_components(members, components), sets, percent)
         pairs = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-        fitting = (pairs.join(sizes.toDF("a", "size_a"), "a").join(sizes.toDF("b", "size_b"), "b")
+        fitting = (pairs.join(firsts.toDF("a", "doc_a", "size_a"), "a").join(firsts.toDF("b", "doc_b", "size_b"), "b")
                    .where(F.least("size_a", "size_b") * 100 >= F.greatest("size_a", "size_b") * percent).select("a", "b"))
         found = written(_confirmed(fitting, sets, percent), "links")
         if not found.isEmpty():
             links = found if links is None else links.union(found)
-            components = written(connected_components(links), "components")
+            components = written(_components_by_document(links, firsts), "components")
 
-    whole = linkable.groupBy("class").agg(F.min("doc_id").alias("first"))
+    whole = linkable.groupBy("class").agg(F.min("doc_id").alias("own"))
+    first = F.struct(F.col("own").alias("doc_id"), "class")
     if components is not None:
-        of_class = whole.join(components.withColumnRenamed("node", "class"), "class", "left").withColumn(
-            "component", F.coalesce("component", "class"))
-        firsts = of_class.groupBy("component").agg(F.min("first").alias("first"))
-        whole = of_class.select("class", "component").join(firsts, "component").select("class", "first")
-    linked = F.col("doc_id").isNotNull()
-    component = F.when(linked, F.coalesce("first", "doc_id"))
+        whole = whole.join(components, "class", "left")
+        first = F.coalesce("first", first)
+    # Stored, so that both sides of the join below are plain tables, whose large groups Spark can split.
+    whole = written(whole.select("class", first.alias("first")), "first-of-class")
     return sketches.join(whole, "class", "left").select(
-        "doc_id", "n_shingles", component.alias("component_id"),
-        F.coalesce(component == F.col("doc_id"), F.lit(True)).alias("kept"))
+        "doc_id", "digest", "n_shingles", "class", F.when(F.col("doc_id").isNotNull(), F.col("first")).alias("first"))
+
+
+def _components_by_document(links: DataFrame, firsts: DataFrame) -> DataFrame:
+    """``(class, component, first)`` of all linked classes.
+
+    Classes are ordered by their smallest ``doc_id``, so the smallest class of a
+    component, which names it, also has its smallest ``doc_id``.
+    """
+    def node(of: str) -> DataFrame:
+        return firsts.select(F.col("class").alias(of), F.struct("doc_id", "class").alias(f"node_{of}"))
+
+    nodes = links.join(node("a"), "a").join(node("b"), "b").select(F.col("node_a").alias("a"), F.col("node_b").alias("b"))
+    return connected_components(nodes).select(F.col("node.class").alias("class"), F.col("component.class").alias("component"),
+                                              F.col("component").alias("first"))
 
 
 def _in_components(members: DataFrame, components: DataFrame | None) -> DataFrame:
     """``members`` with the ``component`` of each class, itself where it has no links yet."""
     if components is None:
         return members.withColumn("component", F.col("class"))
-    return members.join(components.withColumnRenamed("node", "class"), "class", "left").withColumn(
+    return members.join(components.select("class", "component"), "class", "left").withColumn(
         "component", F.coalesce("component", "class"))
 
 
@@ -301,12 +334,23 @@ def document_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     return near_duplicates(read_table(spark, tables_dir, "documents"), shingle=2)
 
 
-def drop_near_duplicates(docs: DataFrame, **options) -> DataFrame:
-    """``docs`` with one document of each near-duplicate group, the one of smallest ``doc_id``.
+def drop_near_duplicates(docs: DataFrame, *, shingle: int = 5, percent: int = 80) -> DataFrame:
+    """``docs`` with exactly one row of each near-duplicate group, one of its smallest ``doc_id``.
 
-    Rows that repeat both ``doc_id`` and ``text`` of a kept one are dropped
-    too; documents without a ``doc_id`` all stay.
+    Documents without words or without a ``doc_id`` all stay. A ``doc_id`` may
+    repeat with other texts: each row is judged by its own text.
     """
-    dropped = near_duplicates(docs, **options).where("not kept").select("doc_id").distinct()
-    named = docs.where("doc_id is not null").join(dropped, "doc_id", "left_anti").select(*docs.columns)
-    return named.dropDuplicates(["doc_id", "text"]).unionByName(docs.where("doc_id is null"))
+    rows = written(_grouped_rows(docs, shingle, percent).where("first is not null").select(
+        "doc_id", "digest", "class", ((F.col("doc_id") == F.col("first.doc_id")) & (F.col("class") == F.col("first.class"))).alias("chosen")),
+        "grouped")
+    # A group's chosen document can have several rows: copies, or texts that differ in blanks or case only.
+    repeated = rows.where("chosen").groupBy("doc_id", "class").agg(F.min("digest").alias("least"), F.count("*").alias("n")).where("n > 1")
+    others = rows.join(repeated, ["doc_id", "class"]).where("digest <> least").select("doc_id", "digest")
+    once = repeated.select("doc_id", F.col("least").alias("digest"))
+    dropped = rows.where("not chosen").select("doc_id", "digest").union(others).distinct()
+
+    digest = fresh_name(docs, "digest")
+    marked, key = docs.withColumn(digest, F.xxhash64("text")), ["doc_id", digest]
+    stay = marked.join(dropped.union(once).toDF(*key), key, "left_anti")
+    single = marked.join(once.toDF(*key), key, "left_semi").dropDuplicates(key)
+    return stay.select(*docs.columns).unionByName(single.select(*docs.columns))

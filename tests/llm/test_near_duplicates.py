@@ -100,6 +100,20 @@ def test_odd_rows(spark):
     assert sorted((r.doc_id or 0) for r in kept.collect()) == [0, 0, 3, 9]
 
 
+def test_one_row_of_each_group_stays_when_ids_repeat(spark):
+    """Texts a, b and c are unrelated; capitals and blanks make copies that differ as text."""
+    a, b, c = (" ".join(f"{x}{i}" for i in range(12)) for x in "abc")
+    rows = [(3, b), (5, a), (5, b.upper()), (8, c), (8, c.replace(" ", "  ")), (8, c + " more"), (9, "z"), (9, "z")]
+    docs = spark.createDataFrame([(*row, i) for i, row in enumerate(rows)], "doc_id long, text string, digest int").repartition(3)
+    kept = sorted((r.doc_id, r.text.lower().split()[0]) for r in drop_near_duplicates(docs).collect())
+    assert kept == [(3, "b0"), (5, "a0"), (8, "c0"), (9, "z")]
+
+
+def test_lower_similarities_are_refused(spark):
+    with pytest.raises(ValueError):
+        near_duplicates(spark.createDataFrame([], "doc_id long, text string"), percent=79)
+
+
 def test_no_documents(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert near_duplicates(docs).collect() == []
