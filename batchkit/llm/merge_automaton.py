@@ -15,9 +15,9 @@ end form one interval. An arc taken away is therefore one interval, and a state
 is a short sorted list of them: a transition is a binary search in a flat table.
 
 Words are cut out of a text by the tokenizer's own normalizer and splitter. A
-path is found by trying, from each position of a word that it has reached, the
-tokens spelled there. Every position is reached by one token only, because a
-prefix of a word has one accepted path too.
+path is found by trying the tokens spelled at each position. Every position is
+reached by one token only, because a prefix of a word has one accepted path too;
+so one that leads nowhere needn't be tried twice.
 """
 
 from __future__ import annotations
@@ -25,6 +25,7 @@ from __future__ import annotations
 import json
 import os
 import re
+from array import array
 from bisect import bisect_right
 from collections.abc import Iterator
 
@@ -34,12 +35,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from batchkit.llm.recent import Recent
 from batchkit.llm.words import slices
 from batchkit.tables import read_table
 
 _START = -1  #: the state before the first token, which lets every token in
 
 
+def arc_labels(rules: dict) -> list[bytes]:
+    """What each id of a tokenizer definition stands for, in UTF-8."""
+    labels = rules["model"]["vocab"] | {x["content"]: x["id"] for x in rules["added_tokens"]}
+    out = [b""] * (1 + max(labels.values()))
+    for label, token in labels.items():
+        out[token] = label.encode()
+    return out
+
+
 class MergeAutomaton:
     """The automaton of a tokenizer that marks the last symbol of each word.
 
@@ -61,9 +72,7 @@ class MergeAutomaton:
                                          for blank in " \t\n\r\v\f"):
             raise ValueError("the tokenizer doesn't drop white space between words")
         self._add_special(rules["added_tokens"])
-        self.labels = [b""] * (1 + max([*vocabulary.values(), *self.special.values()]))
-        for label, token in [*vocabulary.items(), *self.special.items()]:
-            self.labels[token] = label.encode()
+        self.labels = arc_labels(rules)
         merges = [tuple(m.split(" ")) if isinstance(m, str) else tuple(m) for m in model["merges"]]
         self._compile(vocabulary, [(vocabulary[u], vocabulary[v], vocabulary[u + v]) for u, v in merges])
 
@@ -128,6 +137,7 @@ class MergeAutomaton:
                     self.bounds[-1] = high
                 reached = max(reached, high)
             self.first.append(len(self.bounds))
+        self.place, self.bounds, self.first = (array("i", numbers) for numbers in (self.place, self.bounds, self.first))
 
         self.spelled = {vocabulary_text[:i]: -1 for vocabulary_text in vocabulary if not vocabulary_text.endswith(self.end_mark)
                         for i in range(1, len(vocabulary_text))}
@@ -147,26 +157,41 @@ class MergeAutomaton:
         return (bisect_right(self.bounds, self.place[token], low, high) - low) % 2 == 0
 
     def encode_word(self, word: str) -> list[int]:
-        """The labels along the accepted path of one word."""
-        length = len(word)
-        reached_by, begins = [_START] * (length + 1), [0] * (length + 1)
-        for at in range(length):
-            last = reached_by[at]
+        """The labels along the accepted path of one word.
+
+        From every position the longest tokens are tried first. A position from
+        which no path goes on is never entered again.
+        """
+        spelled, ending, allows, length = self.spelled.get, self.ending.get, self.allows, len(word)
+        at, last, path, closed = 0, _START, [], set()
+        choices = []  # for each position on the path, the tokens of 1, 2, ... symbols not tried yet
+        while True:
+            if length - at <= self.longest_ending:
+                token = ending(word[at:])
+                if token is not None and allows(last, token):
+                    path.append(token)
+                    return path
+            here = []
             for to in range(at + 1, length):
-                token = self.spelled.get(word[at:to])
+                token = spelled(word[at:to])
                 if token is None:
                     break
-                if token >= 0 and self.allows(last, token):
-                    reached_by[to], begins[to] = token, at
-            if length - at <= self.longest_ending:
-                token = self.ending.get(word[at:])
-                if token is not None and self.allows(last, token):
-                    reached_by[length], begins[length] = token, at
-        path, at = [], length
-        while at:
-            path.append(reached_by[at])
-            at = begins[at]
-        return path[::-1]
+                here.append(token)
+            choices.append((at, last, here))
+            to = 0
+            while not to:
+                at, last, here = choices[-1]
+                while here:
+                    token = here.pop()
+                    if token >= 0 and allows(last, token) and at + len(here) + 1 not in closed:
+                        to = at + len(here) + 1
+                        break
+                else:
+                    closed.add(at)
+                    choices.pop()
+                    path.pop()
+            path.append(token)
+            at, last = to, token
 
     def encode_piece(self, piece: str) -> list[int]:
         """The ids of a text without white space: words, marks and special tokens."""
@@ -179,9 +204,10 @@ class MergeAutomaton:
                 ids += [token for word in self._split(part) for token in self.encode_word(word)]
         return ids
 
-    def decode(self, ids: np.ndarray) -> bytes:
-        """The labels of the arcs, joined by single spaces, in UTF-8."""
-        return b" ".join(map(self.labels.__getitem__, ids.tolist()))
+
+def decode(labels: list[bytes], ids: np.ndarray) -> bytes:
+    """The labels of the arcs, joined by single spaces, in UTF-8."""
+    return b" ".join(map(labels.__getitem__, ids.tolist()))
 
 
 def _byte_characters() -> list[str]:
@@ -191,20 +217,40 @@ def _byte_characters() -> list[str]:
     return [chr(byte if byte in printed else next(others)) for byte in range(256)]
 
 
-class _Pieces(dict):
-    """Ids of the pieces met so far, as bytes; starts anew when it holds ``most`` of them."""
+class Encoder:
+    """Encodes pieces of UTF-8 text with an automaton and remembers pieces and words met lately.
+
+    Most pieces are a word of Latin letters, with a mark after it or without.
+    They are split here, if a probe shows that the tokenizer does it alike.
+    """
 
-    def __init__(self, automaton: MergeAutomaton, most: int = 1 << 18):
-        super().__init__()
-        self.automaton, self.most = automaton, most
+    _WORD = re.compile("([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,]?)")
 
-    def __missing__(self, piece: bytes) -> bytes:
-        ids = np.array(self.automaton.encode_piece(piece.decode()), "<u4").tobytes()
-        if len(self) >= self.most:
-            self.clear()
-        if len(piece) <= 64:
-            self[piece] = ids
-        return ids
+    def __init__(self, automaton: MergeAutomaton):
+        self.automaton = automaton
+        self.characters = dict(enumerate(_byte_characters()))
+        letters = [chr(x) for x in range(256) if self._WORD.fullmatch(chr(x))]
+        self.plain = all(automaton._split(f"{x}a{x},") == [self._spelled(f"{x}a{x}"), ","] for x in letters)
+        self.marks = {mark: self._packed(mark) for mark in ["", ".", ","]}
+        self.words = Recent(self._packed, 1 << 18)
+        self.pieces = Recent(self._ids_of, 1 << 17)
+
+    def _spelled(self, word: str) -> str:
+        word = word.lower()
+        return word if word.isascii() else word.encode().decode("latin-1").translate(self.characters)
+
+    def _packed(self, word: str) -> bytes:
+        return np.array(self.automaton.encode_word(word) if word else [], "<u4").tobytes()
+
+    def _ids_of(self, piece: bytes) -> bytes:
+        text = piece.decode()
+        if self.plain and (found := self._WORD.fullmatch(text)):
+            return self.words[self._spelled(found[1])] + self.marks[found[2]]
+        return np.array(self.automaton.encode_piece(text), "<u4").tobytes()
+
+    def encode(self, text: bytes) -> bytes:
+        """The ids of a text as 32-bit integers."""
+        return b"".join(map(self.pieces.__getitem__, text.split()))
 
 
 def encode_documents(docs: DataFrame, tokenizer: str) -> DataFrame:
@@ -216,13 +262,13 @@ def encode_documents(docs: DataFrame, tokenizer: str) -> DataFrame:
     ignored, and rows that repeat a ``doc_id`` are encoded like any other.
     """
     with open(tokenizer, encoding="utf-8") as file:
-        sent = docs.sparkSession.sparkContext.broadcast(_Pieces(MergeAutomaton(file.read())))
+        sent = docs.sparkSession.sparkContext.broadcast(Encoder(MergeAutomaton(file.read())))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = sent.value
+        encoder = sent.value
         for batch in slices(batches):
             texts = batch.column("text").cast(pa.binary()).to_pylist()
-            ids = [b"".join(map(known.__getitem__, (text or b"").split())) for text in texts]
+            ids = [encoder.encode(text or b"") for text in texts]
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(ids, pa.binary())], ["doc_id", "token_ids"])
 
     id_type = docs.schema["doc_id"].dataType.simpleString()
@@ -236,12 +282,12 @@ def decode_documents(encoded: DataFrame, tokenizer: str) -> DataFrame:
     with spaces between, as the tokenizers library decodes without a decoder.
     """
     with open(tokenizer, encoding="utf-8") as file:
-        sent = encoded.sparkSession.sparkContext.broadcast(MergeAutomaton(file.read()))
+        sent = encoded.sparkSession.sparkContext.broadcast(arc_labels(json.load(file)))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        automaton = sent.value
-        for batch in slices(batches, "token_ids"):
-            texts = [automaton.decode(np.frombuffer(ids, "<u4")) for ids in batch.column("token_ids").to_pylist()]
+        labels = sent.value
+        for batch in slices(batches, "token_ids", 1 << 20):
+            texts = [decode(labels, np.frombuffer(ids, "<u4")) for ids in batch.column("token_ids").to_pylist()]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.binary()).cast(pa.string())],
                                              [*batch.schema.names, "decoded"])
 
