@@ -102,7 +102,7 @@ class Encoder:
     _WORD = re.compile(r"( [A-Za-zÀ-ÖØ-öø-ÿ]+)([.,]?)(?:(\n)([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,]?))?")
     _FIRST = np.uint64(0x8000000080000001)
 
-    def __init__(self, definition: str, slots: int = 1 << 20, most_ids: int = 6 << 20):
+    def __init__(self, definition: str, slots: int = 1 << 21, most_ids: int = 16 << 20):
         rules = json.loads(definition)
         before = rules.get("pre_tokenizer") or {}
         self.by_piece = (before.get("type") == "ByteLevel" and not before.get("add_prefix_space")
@@ -242,13 +242,15 @@ def token_blocks(docs: DataFrame, tokenizer: str, *, end_id: int = 0, order: lis
     end = np.array([end_id], "<u4")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # Tasks run side by side already; threads of the tokenizer would only keep memory of their own.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         definition = sent.value
         if definition not in _ENCODERS:
             _ENCODERS[definition] = Encoder(definition)
         encoder = _ENCODERS[definition]
         before = 0
         for number, batch in enumerate(slices(batches)):
-            encoded = [ids for part in slices(iter([batch]), max_bytes=1 << 21) for ids in encoder.encode(part.column("text"))]
+            encoded = encoder.encode(batch.column("text"))
             ids = np.concatenate([part for x in encoded for part in (x, end)])
             lengths = [len(x) + 1 for x in encoded]
             row = {"part": TaskContext.get().partitionId(), "block": number, "first_token": before, "n_tokens": len(ids),
