@@ -99,7 +99,8 @@ PREPOSITIONS = ["about", "above", "according to", "across", "after", "against",
                 "into", "near", "of", "on", "outside", "over", "past", "since", "through",
                 "throughout", "to", "toward", "under", "until", "up", "upon", "without",
                 "with", "within"]
-# How often a word is drawn against one that isn't listed here, after the TPC-H word distributions.
+# How often a word is drawn against one that isn't listed here. As in TPC-H text a few words are
+# common and most are rare, but these weights are this generator's own, not the specification's.
 WORD_WEIGHTS = {
     "packages": 40, "requests": 40, "accounts": 40, "deposits": 40, "foxes": 20, "ideas": 20, "theodolites": 20, "pinto beans": 20,
     "instructions": 20, "dependencies": 10, "excuses": 10, "platelets": 10, "asymptotes": 10, "courts": 5, "dolphins": 5,
