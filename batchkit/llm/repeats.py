@@ -1,17 +1,20 @@
-"""Long passages that occur in several documents, found by comparing windows of words.
+"""Long passages that occur in several documents, found with a sparse suffix array.
 
 A word belongs to a repeated passage if some window of 50 words around it stands
-in another document too. A table of all windows would have a row for each word
-of the corpus, so windows are first put together: each belongs to the place in
-it whose next 25 words have the smallest hash. Equal windows choose the same
-place, so a window can only be repeated if the 25 words at its place are.
-
-Texts are read twice. The first pass finds the stretches of 25 words that
-several documents have; the second keeps the windows at those places only. Runs
-of windows with the same content are compared once, however many documents
-have them. All comparisons are grouped aggregations over the whole corpus, so
-what is found depends neither on the order of the texts nor on how many share a
-stretch.
+in another document too. Each window belongs to the place in it whose next 25
+words have the smallest hash. Equal windows choose the same place, so only the
+suffixes that begin at such places have to be kept, and of those only the ones
+whose first 25 words several documents have.
+
+The kept suffixes are sorted across the cluster and compared with their
+neighbours. A match is extended to the right along the suffix and to the left
+by the windows that begin before the place. No other suffix agrees with more
+words to the right than a neighbour does, which rules out most windows that
+match nothing. What can stay open is a window whose words to the right match
+while the neighbours have other words before the place, as around a phrase of
+very many documents. Those windows are compared by a grouped aggregation with
+all windows at equal places, so what is found depends neither on the order of
+the texts nor on how many share a stretch.
 
 Stretches are compared by 64-bit hashes.
 """
@@ -65,18 +68,18 @@ def _lowest(values: np.ndarray, width: int) -> np.ndarray:
     return places
 
 
-def _runs(words: Words, passage: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Where windows begin, which of them begin a run, and the hash of the words at each run's place."""
+def _runs(words: Words, passage: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Where windows begin, which of them begin a run, each run's place, and the hash of the words there."""
     starts = runs_of(words.offsets, passage)
     if not len(starts):
-        return starts, starts, np.zeros(0, np.uint64)
+        return starts, starts, starts, np.zeros(0, np.uint64)
     half = (passage + 1) // 2
     keys = _stretches(words.hashes, half)
     places = _lowest(keys, passage - half + 1)[starts]
     begins = np.concatenate([[True], places[1:] != places[:-1]])
     within = np.arange(len(starts)) - np.flatnonzero(begins)[np.cumsum(begins) - 1]
     firsts = np.flatnonzero(within % _RUN == 0)
-    return starts, firsts, keys[places[firsts]]
+    return starts, firsts, places[firsts], keys[places[firsts]]
 
 
 def _shared_stretches(docs: DataFrame, passage: int) -> np.ndarray:
@@ -84,7 +87,7 @@ def _shared_stretches(docs: DataFrame, passage: int) -> np.ndarray:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, max_bytes=1 << 21):
             words = hash_words(batch.column("text"))
-            starts, firsts, keys = _runs(words, passage)
+            starts, firsts, _, keys = _runs(words, passage)
             rows = np.searchsorted(words.offsets, starts[firsts], "right") - 1
             yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), batch.column("row").take(pa.array(rows))], ["key", "row"])
 
@@ -112,23 +115,93 @@ def _windows(docs: DataFrame, passage: int, kind: str) -> DataFrame:
         shared = sent.value
         for batch in slices(batches, max_bytes=1 << 21):
             words = hash_words(batch.column("text"))
-            starts, firsts, keys = _runs(words, passage)
+            starts, firsts, places, keys = _runs(words, passage)
             bit = keys & np.uint64(64 * len(shared) - 1)
             kept = (shared[bit >> np.uint64(6)] >> (bit & np.uint64(63)) & np.uint64(1)).astype(bool)
             sizes = np.diff(np.append(firsts, len(starts)))
             windows = _stretches(words.hashes, passage)[starts[np.repeat(kept, sizes)]]
-            firsts, sizes = starts[firsts[kept]], sizes[kept]
+            firsts, sizes, places, keys = starts[firsts[kept]], sizes[kept], places[kept], keys[kept]
             ends = np.cumsum(sizes)
             # The first and the last window of a run overlap, so they hold all its words.
             content = mix(windows[ends - sizes] + mix(windows[ends - 1] + sizes.astype(np.uint64)))
             rows = np.searchsorted(words.offsets, firsts, "right") - 1
+            # The suffix goes on to the end of the run's last window, so that equal runs have equal suffixes.
+            after = places[:, None] + np.arange((passage + 1) // 2, passage)
+            inside = after < (firsts + sizes - 1 + passage)[:, None]
+            after = np.where(inside, words.hashes[np.where(inside, after, 0)] if len(firsts) else 0, 0).astype(np.uint32)
             yield pa.RecordBatch.from_arrays(
                 [pa.array(content.view(np.int64)), batch.column("row").take(pa.array(rows)), batch.column("doc_id").take(pa.array(rows)),
                  pa.array(words.counts[rows]), pa.array(firsts - words.offsets[rows]),
-                 pa.ListArray.from_arrays(pa.array(np.append(0, ends), pa.int32()), pa.array(windows.view(np.int64)))],
-                ["content", "row", "doc_id", "n_words", "first", "windows"])
+                 pa.ListArray.from_arrays(pa.array(np.append(0, ends), pa.int32()), pa.array(windows.view(np.int64))),
+                 pa.array(keys.view(np.int64)), pa.array(places - firsts), pa.array([x.tobytes() for x in after], pa.binary())],
+                ["content", "row", "doc_id", "n_words", "first", "windows", "key", "before", "after"])
 
-    return docs.mapInArrow(run, f"content long, row long, doc_id {kind}, n_words long, first long, windows array<long>")
+    return docs.mapInArrow(run, f"content long, row long, doc_id {kind}, n_words long, first long, windows array<long>, "
+                                "key long, before long, after binary")
+
+
+def compare_neighbours(suffixes: pa.RecordBatch, passage: int, *, first: bool, last: bool) -> tuple[np.ndarray, np.ndarray]:
+    """For sorted suffixes, bits of the windows that a neighbour has too, and of those that another suffix may have.
+
+    ``first`` and ``last`` tell that the suffixes before and after these aren't
+    known, so that the outer ones may match anything there.
+    """
+    column = lambda name: suffixes.column(name).to_numpy(zero_copy_only=False)
+    key, before, least, most = (column(name) for name in ("key", "before", "least", "most"))
+    rest = passage - (passage + 1) // 2
+    after = np.frombuffer(b"".join(suffixes.column("after").to_pylist()), np.uint32).reshape(len(key), rest)
+    # To the right: words that neighbours have in common behind those of the key, or -1.
+    common = np.where(key[1:] == key[:-1], np.cumprod(after[1:] == after[:-1], axis=1).sum(axis=1), -1)
+    edge = lambda unknown: [rest if unknown else -1]
+    common = np.maximum(np.concatenate([edge(first), common]), np.concatenate([common, edge(last)]))
+    # To the left: windows by the number of their words before the place.
+    sizes = suffixes.column("windows").value_lengths().to_numpy()
+    rows = np.repeat(np.arange(len(key)), sizes)
+    at = np.arange(len(rows)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+    windows, stands = np.zeros((len(key), rest + 1), np.int64), np.zeros((len(key), rest + 1), bool)
+    windows[rows, before[rows] - at] = suffixes.column("windows").flatten().to_numpy()
+    stands[rows, before[rows] - at] = True
+    elsewhere = (key[1:] == key[:-1]) & (np.minimum(least[1:], least[:-1]) < np.maximum(most[1:], most[:-1]))
+    same = (windows[1:] == windows[:-1]) & stands[1:] & stands[:-1] & elsewhere[:, None]
+    found = np.repeat((least < most)[:, None], rest + 1, axis=1) & stands
+    found[1:] |= same
+    found[:-1] |= same
+    possible = found | stands & (common >= 0)[:, None] & (np.arange(rest + 1) >= (rest - common)[:, None])
+
+    def bits(marks: np.ndarray) -> np.ndarray:
+        out = np.zeros(len(key), np.int64)
+        row, words_before = np.nonzero(marks)
+        np.add.at(out, row, np.int64(1) << (before[row] - words_before))
+        return out
+
+    return bits(found), bits(possible)
+
+
+def _compared(contents: DataFrame, passage: int) -> DataFrame:
+    """The distinct runs in the order of their suffixes, with what their neighbours tell about their windows."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def result(rows: pa.RecordBatch, last: bool) -> pa.RecordBatch:
+            found, possible = compare_neighbours(rows, passage, first=begun == 0, last=last)
+            out = pa.RecordBatch.from_arrays([*(rows.column(c) for c in kept), pa.array(found), pa.array(possible)],
+                                             [*kept, "found", "possible"])
+            return out.slice(min(begun, 1), len(rows) - min(begun, 1) - (not last))
+
+        # The last two rows are held back: one still lacks its next neighbour, the other is that one's neighbour.
+        held, begun = None, 0
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            rows = pa.Table.from_batches([held, batch] if held else [batch]).combine_chunks().to_batches()[0]
+            if len(rows) > 1:
+                yield result(rows, last=False)
+                begun = 1
+            held = rows.slice(max(0, len(rows) - 2))
+        if held:
+            yield result(held, last=True)
+
+    kept = ["content", "key", "least", "most", "windows"]
+    order = contents.repartitionByRange("key", "after").sortWithinPartitions("key", "after")
+    return order.mapInArrow(run, "content long, key long, least long, most long, windows array<long>, found long, possible long")
 
 
 def _merged(found: DataFrame, passage: int, kind: str) -> DataFrame:
@@ -169,13 +242,18 @@ def repeated_passages(docs: DataFrame, *, passage: int = 50) -> DataFrame:
     kind = docs.schema["doc_id"].dataType.simpleString()
     docs = docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", "text")
     runs = written(_windows(docs, passage, kind), "window-runs")
-    contents = written(runs.groupBy("content").agg(F.min("row").alias("least"), F.max("row").alias("most"),
-                                                   F.first("windows").alias("windows")), "window-contents")
-    windows = contents.select("content", "least", "most", F.posexplode("windows").alias("at", "window"))
+    contents = runs.groupBy("content").agg(F.min("row").alias("least"), F.max("row").alias("most"),
+                                           *(F.first(c).alias(c) for c in ("windows", "key", "before", "after")))
+    compared = written(_compared(contents, passage), "compared-suffixes")
+    unsettled = compared.where("found != possible").select("key").distinct()
+    windows = (compared.join(unsettled, "key", "left_semi").select("content", "least", "most", "possible", F.posexplode("windows").alias("at", "window"))
+               .where(F.call_function("getbit", "possible", "at") == 1))
     repeated = written(_in_several(windows, "window"), "repeated-windows")
-    marks = written(windows.join(repeated, "window").groupBy("content").agg(
-        F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), F.col("at"))).alias("repeated")), "repeated-runs")
-    found = runs.drop("windows").join(marks, "content").groupBy("row").agg(
+    marks = windows.join(repeated, "window").select(
+        "content", F.call_function("shiftleft", F.lit(1).cast("long"), F.col("at")).alias("found"))
+    marks = written(marks.union(compared.where("found != 0").select("content", "found")).groupBy("content").agg(
+        F.bit_or("found").alias("repeated")), "repeated-runs")
+    found = runs.select("content", "row", "doc_id", "n_words", "first").join(marks, "content").groupBy("row").agg(
         F.first("doc_id").alias("doc_id"), F.first("n_words").alias("n_words"), F.collect_list(F.struct("first", "repeated")).alias("runs"))
     return _merged(found.drop("row"), passage, kind)
 

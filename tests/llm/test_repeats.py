@@ -3,7 +3,10 @@ from __future__ import annotations
 import random
 from collections import defaultdict
 
-from batchkit.llm.repeats import repeated_passages
+import numpy as np
+import pyarrow as pa
+
+from batchkit.llm.repeats import compare_neighbours, repeated_passages
 
 
 def covered_by_shared_windows(rows: list[tuple], passage: int) -> dict[int, set[int]]:
@@ -77,3 +80,20 @@ def test_other_lengths(spark):
 
 def test_no_documents(spark):
     assert repeated_passages(spark.createDataFrame([], "doc_id long, text string")).collect() == []
+
+
+def test_what_neighbours_tell():
+    """Passages of four words: two behind a shared pair at the place, up to two before it."""
+    def row(key: int, before: int, after: list[int], windows: list[int], number: int) -> dict:
+        return {"key": key, "before": before, "after": np.array(after, np.uint32).tobytes(), "windows": windows,
+                "least": number, "most": number}
+
+    rows = pa.RecordBatch.from_pylist([
+        row(1, 2, [5, 6], [10, 11, 12], 1),
+        row(1, 1, [5, 7], [11, 13], 2),  # one word more to the right, and the same word before the place
+        row(1, 1, [5, 7], [14, 15], 2),  # as far to the right, but in the same text and behind another word
+        row(2, 0, [5, 7], [16], 3)])
+    found, possible = compare_neighbours(rows, 4, first=False, last=False)
+    assert found.tolist() == [0b010, 0b01, 0, 0]
+    assert possible.tolist() == [0b011, 0b11, 0b11, 0]
+    assert compare_neighbours(rows, 4, first=False, last=True)[1].tolist() == [0b011, 0b11, 0b11, 1]
