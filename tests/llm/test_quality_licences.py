@@ -43,6 +43,23 @@ def test_notices_in_odd_texts(spark):
     assert find_notices(docs.limit(0)).collect() == []
 
 
+def test_notices_of_common_licences(spark):
+    texts = {"// SPDX-License-Identifier: Apache-2.0": "apache", "# SPDX-License-Identifier: LGPL-2.1-or-later": "gnu-lgpl",
+             "under the GNU Affero General Public License": "gnu-agpl,gpl", "Eclipse Public License v2": "eclipse",
+             "CC0 1.0 Universal": "cc0", "for any purpose with or without fee is hereby granted": "isc",
+             "SPDX-License-Identifier: CC-BY-SA-4.0": "cc-by,cc-by-sa", "an SPDX license identifier": "", "license MIT": ""}
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: ",".join(sorted({n.label for n in r.notices})) for r in find_notices(docs).collect()}
+    assert list(map(got.get, range(len(texts)))) == list(texts.values())
+
+
+def test_notices_all_over_a_very_long_text(spark):
+    docs = spark.createDataFrame([(1, "x all rights reserved cc by the " * 60_000)], "doc_id long, text string")
+    notices = find_notices(docs).first().notices
+    assert sorted((n.first_word, n.label) for n in notices) == [
+        (7 * i + at, label) for i in range(60_000) for at, label in ((1, "reserved"), (4, "cc-by"))]
+
+
 def test_statistics_by_hand():
     names = list(STATISTICS)
     rows = text_statistics(pa.array(["The cat the CAT!\nthe the end", None, "a#b 12"]))
