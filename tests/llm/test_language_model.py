@@ -7,7 +7,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from batchkit.llm.language_model import contexts, document_scores, score_texts, train
+from batchkit.llm.language_model import contexts, document_scores, first_state, frequent_tokens, log_probabilities, score_texts, train
 from tests.conftest import tables
 
 
@@ -44,7 +44,7 @@ def test_odd_rows_and_rare_tokens(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     training = docs.where("doc_id < 4")
     expected = smoothed([t for i, t in rows if i], dict(enumerate(t for _, t in rows)))
-    got = sorted(score_texts(docs, training, classes=3, frequent=2).collect(), key=lambda r: r.base_score)
+    got = sorted(score_texts(docs, training, spread=1, frequent=2).collect(), key=lambda r: r.base_score)
     assert [tuple(r)[1:4] for r in got] == [v[:3] for v in sorted(expected.values(), key=lambda v: v[3])]
     assert [r.base_score for r in got] == pytest.approx(sorted(v[3] for v in expected.values()))
     assert all(r.score < 0 for r in got)
@@ -53,12 +53,32 @@ def test_odd_rows_and_rare_tokens(spark):
     assert {(r.n_known, r.train_tokens, r.base_score) for r in untrained} == {(0, 0, 0.0)}
 
 
-def test_probabilities_add_up_and_follow_contexts():
-    counts = np.zeros((4, 4, 4))
-    counts[1, 2, 3], counts[1, 3, 2], counts[2, 1, 1] = 500, 500, 300
-    model = np.exp(train(counts))
-    assert model.sum(axis=2) == pytest.approx(np.ones((4, 4)))
-    assert model[1, 2, 3] > 0.8 and model[1, 3, 2] > 0.8
+def test_probabilities_add_up_and_follow_contexts(spark):
+    rows = [(1, 2, 3, 500), (1, 3, 2, 500), (2, 1, 1, 300)]
+    table = spark.createDataFrame(rows, "second int, last int, next int, n long")
+    model = train(table, np.array([0, 300, 500, 500]))
+    after = lambda second, last: np.exp(log_probabilities(model, *(np.full(4, x) for x in (second, last)), np.arange(4)))
+    for second in range(4):
+        for last in range(4):
+            assert after(second, last).sum() == pytest.approx(1, abs=1e-5)
+    assert after(1, 2)[3] > 0.8 and after(1, 3)[2] > 0.8
+
+
+def test_probabilities_of_a_vocabulary_that_leaves_its_last_class_open():
+    counts = np.arange(50, 0, -1)
+    found = log_probabilities(first_state(counts), np.full(50, 3), np.full(50, 7), np.arange(50), block=9)
+    assert np.exp(found).sum() == pytest.approx(1, abs=1e-5)
+
+
+def test_vocabulary_grows_with_the_corpus(spark):
+    """Made-up counts: each corpus has ten times the tokens of the one before."""
+    def size(scale: int) -> int:
+        counts = spark.range(1, 2000).selectExpr("id AS token", f"CAST({scale} / id AS long) AS n").where("n > 0")
+        found = frequent_tokens(counts, 4, 10)
+        assert found.model_counts.sum() == found.tokens and (found.model_counts[1:] >= found.tokens**0.5 / 4).all()
+        return len(found.model_counts)
+
+    assert size(1_000) < size(10_000) < size(100_000)
 
 
 def test_contexts_stay_within_a_text():
