@@ -2,8 +2,8 @@
 
 Tokens that are frequent in the corpus have vectors of their own; all others
 are one more token, the rest. A corpus of N tokens gives a vector to those that
-occur at least sqrt(N) / 16 times. So the vocabulary grows with the corpus, and
-never has more than 16 sqrt(N) tokens.
+occur at least sqrt(N) / 4 times. So the vocabulary grows with the corpus, and
+never has more than 4 sqrt(N) tokens.
 
 The model predicts the next token from the last two with vectors before it:
 their vectors, each through its matrix, add up to a predicted vector. Its
@@ -91,7 +91,7 @@ def _contrast(scores: np.ndarray, frequency: np.ndarray, real: np.ndarray, weigh
 
 
 def improve(state: dict[str, np.ndarray], start: dict[str, np.ndarray], table: np.ndarray, *, rate: float,
-            noise: int = 8, batch: int = 8192, steps: int = 128) -> None:
+            noise: int = 8, batch: int = 8192, steps: int = 256) -> None:
     """Train ``state`` in place on the rows ``(second, last, next, count)`` of ``table``.
 
     Rows are dealt to ``steps`` batches or more. One that would outweigh a
@@ -142,7 +142,7 @@ def _by_class(classes: np.ndarray) -> Iterator[tuple[int, slice]]:
 
 
 def log_probabilities(state: dict[str, np.ndarray], second: np.ndarray, last: np.ndarray, following: np.ndarray,
-                      block: int = 16384) -> np.ndarray:
+                      block: int = 2048) -> np.ndarray:
     """Natural logarithm of the probability that ``following`` comes after ``second`` and ``last``."""
     width = state["tokens"].shape[1]
     of_last, of_second = state["words"] @ state["last"], state["words"] @ state["second"]
@@ -150,22 +150,23 @@ def log_probabilities(state: dict[str, np.ndarray], second: np.ndarray, last: np
     out = np.zeros(len(order))
 
     def chosen(scores: np.ndarray, which: np.ndarray) -> np.ndarray:
-        scores -= scores.max(axis=1, keepdims=True)
-        own = scores[np.arange(len(which)), which]
-        return own - np.log(np.exp(scores, out=scores).sum(axis=1))
+        # One column for each token: numpy adds up whole rows faster.
+        scores -= scores.max(axis=0)
+        own = scores[which, np.arange(len(which))]
+        return own - np.log(np.exp(scores, out=scores).sum(axis=0))
 
     for at in range(0, len(order), block):
         rows = order[at:at + block]
         vectors = of_last[last[rows]] + of_second[second[rows]]
         classes, within = following[rows] // width, following[rows] % width
-        found = chosen(vectors @ state["classes"].T + state["class_bias"], classes)
+        found = chosen(state["classes"] @ vectors.T + state["class_bias"][:, None], classes)
         for c, own in _by_class(classes):
-            found[own] += chosen(vectors[own] @ state["tokens"][c].T + state["token_bias"][c], within[own])
+            found[own] += chosen(state["tokens"][c] @ vectors[own].T + state["token_bias"][c][:, None], within[own])
         out[rows] = found
     return out
 
 
-def train(table: DataFrame, counts: np.ndarray, *, rounds: int = 3, rate: float = 0.1, rows: int = 1 << 20,
+def train(table: DataFrame, counts: np.ndarray, *, rounds: int = 2, rate: float = 0.15, rows: int = 1 << 20,
           piece: int = 1024) -> dict[str, np.ndarray]:
     """Fit the model to ``table(second, last, next, n)``, for tokens that occur ``counts`` times each.
 
@@ -289,7 +290,9 @@ def context_counts(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
             found, places = sent.value.find(text_tokens(batch.column("text"))[0])
             numbers = np.where(found, sent.value.numbers[places], 0)
             last, second = contexts(numbers, sent.value.end)
-            order = np.lexsort((numbers, last, second))
+            # Equal ones stand together; if the product overflows, some may be split, and are added up later.
+            size = np.int64(len(sent.value.model_counts))
+            order = np.argsort((second * size + last) * size + numbers)
             columns = [x[order] for x in (second, last, numbers)]
             begins = np.flatnonzero(np.any([np.diff(x, prepend=-1) != 0 for x in columns], axis=0))
             yield pa.RecordBatch.from_arrays([*(pa.array(x[begins], pa.int32()) for x in columns),
@@ -299,7 +302,7 @@ def context_counts(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
             .groupBy("second", "last", "next").agg(F.sum("n").alias("n")))
 
 
-def score_texts(docs: DataFrame, training: DataFrame, *, spread: float = 16, frequent: int = 500_000) -> DataFrame:
+def score_texts(docs: DataFrame, training: DataFrame, *, spread: float = 4, frequent: int = 500_000) -> DataFrame:
     """Score every row of ``docs(doc_id, text)`` by a model of the texts of ``training``.
 
     Tokens are words between blanks, ASCII letters in lower case, and one end
